@@ -10,8 +10,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.plans import flatten, inspections, places, reviewers, text
+from forkcast.plans import classify, flatten, inspections, places, regress, reviewers, text, validate
+from forkcast.session import cut_lineage, new_work_path, shared_dir
+from forkcast.sources import export
 from forkcast.sources.tables import Tables
+from forkcast.streaming import tips as streaming
 
 log = logging.getLogger(__name__)
 
@@ -204,3 +207,196 @@ def near_duplicate_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_text_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = tip_sentiment_score(spark, data_dir)
     return reviewers.tip_text_lookup(scored, reviewers.reviewer_deviation(scored))
+
+
+def near_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewers.near_duplicate_candidates(Tables(spark, data_dir).tips)
+
+
+# ----------------------------------------------------------- classification
+
+def star_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.star_label(Tables(spark, data_dir).business)
+
+
+def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.class_share(star_label(spark, data_dir))
+
+
+def open_hours_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.open_hours_per_week(Tables(spark, data_dir).business)
+
+
+def amenity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.amenity_flags(Tables(spark, data_dir).business)
+
+
+def classification_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.classification_features(Tables(spark, data_dir).business)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.stratified_split(star_label(spark, data_dir))
+
+
+def _class_design(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify._design(classification_features(spark, data_dir), stratified_split(spark, data_dir))
+
+
+def logistic_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.logistic_coefficients(_class_design(spark, data_dir))
+
+
+def _class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    preds = classify.predictions(_class_design(spark, data_dir))
+    return cut_lineage(preds)
+
+
+def forest_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.forest_predictions(_class_predictions(spark, data_dir))
+
+
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classify.confusion_counts(_class_predictions(spark, data_dir))
+
+
+def star_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole classification job; the comparison table is written to the
+    shared folder and returned as read back."""
+    table = classify.model_comparison(_class_predictions(spark, data_dir))
+    path = new_work_path(spark, "star_model_comparison")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------- regression
+
+def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regress.regression_features(state_economics(spark, data_dir), Tables(spark, data_dir).business)
+
+
+def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regress.regression_split(regression_features(spark, data_dir))
+
+
+def _regression_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Materialized once: model fits re-scan their input many times.
+    feats = cut_lineage(regression_features(spark, data_dir))
+    split = regress.regression_split(feats)
+    return feats.join(split.where("split = 'train'"), on="business_id").drop("split")
+
+
+def star_ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regress.ols_coefficients(_regression_train(spark, data_dir))
+
+
+def star_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regress.forest_importances(_regression_train(spark, data_dir))
+
+
+def regression_error_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole regression job; the error table is written to the shared folder
+    and returned as read back."""
+    feats = cut_lineage(regression_features(spark, data_dir))
+    table = regress.error_table(feats, regress.regression_split(feats))
+    path = new_work_path(spark, "regression_error_table")
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------- whole-job runs
+
+def flat_restaurant_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole flattening job: the wide restaurant table, written as Parquet to
+    the shared folder for later jobs and returned as read back."""
+    t = Tables(spark, data_dir)
+    path = new_work_path(spark, "flat_restaurant_table")
+    flatten.flat_restaurant_table(t.business, t.tips, t.checkins).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def flat_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    path = new_work_path(spark, "restaurant_summary_csv")
+    return export.csv_round_trip(export.restaurant_summary(t.business, t.tips, t.checkins), path)
+
+
+def tip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing tip rows are written to a quarantine table (returned as read
+    back); the count per reason is logged."""
+    t = Tables(spark, data_dir)
+    path = new_work_path(spark, "tip_quarantine")
+    validate.failed_tips(t.tips, t.business).write.mode("overwrite").parquet(path)
+    quarantine = spark.read.parquet(path)
+    for r in validate.reason_counts(quarantine).collect():
+        log.info("quarantined tips: %s = %d", r.reason, r.n)
+    return quarantine
+
+
+def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    import hashlib
+    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    base = f"{shared_dir(spark)}/streams/{name}-{tag}"
+    return f"{base}/result", f"{base}/checkpoint"
+
+
+def tip_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the tips folder into running per-business totals; progress and
+    state persist under the shared folder, so a rerun resumes."""
+    result, ckpt = _stream_paths(spark, "tip_totals", data_dir)
+    streaming.run_to_end(streaming.tip_totals_state(streaming.tip_stream(spark, data_dir, "tips.parquet")),
+                         result, ckpt)
+    return spark.read.parquet(result)
+
+
+def yearly_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    result, ckpt = _stream_paths(spark, "yearly_sentiment", data_dir)
+    state = streaming.yearly_sentiment_state(streaming.tip_stream(spark, data_dir, "tips.parquet"),
+                                             t.business, t.sentiment_words)
+    streaming.run_to_end(state, result, ckpt)
+    from pyspark.sql import functions as F
+    return spark.read.parquet(result).select(
+        "business_id", "year", "tip_count", "sentiment_sum",
+        (F.col("sentiment_sum") / F.col("tip_count")).alias("mean_sentiment"))
+
+
+def tip_text_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole text job: restaurant tips are scored once (checkpointed in the
+    shared folder), then every text output is derived from that one frame and
+    written under one run folder.  Returns (output, rows) per written output."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, data_dir)
+    stop = text.stop_word_list(t.stop_words)
+    rtips = text.restaurant_tips(t.tips, t.business)
+    scored_tokens = cut_lineage(text.score_tips(rtips, t.sentiment_words, keep_tokens=True))
+    scored = scored_tokens.drop("__tokens")
+    yearly = reviewers.yearly_business_sentiment(scored, t.business)
+    deviation = reviewers.reviewer_deviation(scored)
+    flagged = reviewers.flagged_reviewer_tips(scored, deviation)
+    top = reviewers.top_sentiment_businesses(yearly)
+    bottom = reviewers.bottom_sentiment_businesses(yearly)
+    outputs = {
+        "tip_sentiment_score": scored,
+        "top_words": text.top_words(rtips, stop),
+        "smiley_counts": text.smiley_counts(rtips),
+        "extreme_tips": text.extreme_tips(scored),
+        "signed_top_words": text.signed_top_words(scored_tokens, stop),
+        "yearly_business_sentiment": yearly,
+        "top_sentiment_businesses_2016": top,
+        "bottom_sentiment_businesses_2016": bottom,
+        "leader_sentiment_history": reviewers.leader_sentiment_history(yearly, top, bottom),
+        "reviewer_deviation": deviation,
+        "flagged_reviewer_tips": flagged,
+        "near_duplicate_tips": reviewers.near_duplicate_tips(flagged),
+    }
+    run = new_work_path(spark, "tip_text_analysis")
+    counts = []
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{run}/{name}")
+        counts.append(spark.read.parquet(f"{run}/{name}")
+                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
+    return reduce(lambda a, b: a.unionByName(b), counts)

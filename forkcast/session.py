@@ -38,15 +38,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder (reliable checkpoint).
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where one expensive frame feeds several outputs or an iterative
-    algorithm, so a lost executor re-reads the checkpoint instead of
-    recomputing the whole lineage.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    algorithm: a lost executor re-reads the written table instead of
+    recomputing the whole lineage.  A written table (unlike
+    ``DataFrame.checkpoint``) also starts a fresh logical plan with no
+    inherited constraints, which keeps later planning cheap for wide frames."""
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
