@@ -21,6 +21,13 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine session: a local folder is shared by every executor
+        # thread, so one is made for this session.
+        import tempfile
+        folder = tempfile.mkdtemp(prefix="forkcast-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor "
         "can reach (for example an object-store or HDFS path)"

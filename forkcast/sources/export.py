@@ -20,12 +20,14 @@ CSV_SUMMARY_SCHEMA = T.StructType([
 ])
 
 # CSV options shared by writer and reader so text survives unchanged: quoted
-# fields may hold commas, quotes (doubled) and newlines; blanks are kept;
-# an unquoted empty field is null and a quoted empty field is ''.
+# fields may hold commas, quotes (doubled) and newlines; blanks are kept; a
+# null is written as the marker \N and an empty text as "" so the two stay
+# apart on the way back.
+NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": '""', "quoteAll": "false",
+    "nullValue": NULL_MARKER, "emptyValue": '""', "quoteAll": "false",
 }
 
 
