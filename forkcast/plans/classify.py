@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,13 +162,17 @@ def logistic_coefficients(design: DataFrame) -> DataFrame:
     without variation on the training rows get nulls), by odds ratio desc."""
     model, used = fit_logistic(design)
     glm = model.stages[-1]
-    s = glm.summary
-    se, pv = s.coefficientStandardErrors, s.pValues
+    try:
+        s = glm.summary
+        se, pv = list(s.coefficientStandardErrors), list(s.pValues)
+    except UnsupportedOperationException:
+        # Too few rows for the information matrix: estimates only.
+        se = pv = [None] * (len(used) + 1)
     coef = dict(zip(used, zip(glm.coefficients.toArray(), se[:len(used)], pv[:len(used)])))
     rows = []
     for name in FEATURES:
         if name in coef:
-            b, e, p = (float(x) for x in coef[name])
+            b, e, p = (None if x is None else float(x) for x in coef[name])
             rows.append((name, b, e, p, math.exp(b)))
         else:
             rows.append((name, None, None, None, None))
@@ -218,7 +223,8 @@ def predictions(design: DataFrame, forest_kwargs: dict | None = None) -> DataFra
     fp = forest.transform(design).select(
         "business_id", F.lit("forest").alias("model"), "split", "label",
         F.when(F.col("prediction") == 1.0, "high").otherwise("low").alias("predicted"),
-        vector_to_array("probability").getItem(1).alias("p_high"),
+        # A training set with one class yields a one-element probability.
+        F.coalesce(F.get(vector_to_array("probability"), 1), F.col("prediction")).alias("p_high"),
         F.lit(chosen).cast("int").alias("chosen_features"))
     return lp.unionByName(fp)
 
@@ -242,8 +248,8 @@ def model_comparison(preds: DataFrame) -> DataFrame:
     hard = preds.groupBy("model", "split").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"),
-        (F.count_if(pos & (F.col("predicted") == "high")) / F.count_if(pos)).alias("tpr"),
-        (F.count_if(neg & (F.col("predicted") == "low")) / F.count_if(neg)).alias("tnr"))
+        F.try_divide(F.count_if(pos & (F.col("predicted") == "high")), F.count_if(pos)).alias("tpr"),
+        F.try_divide(F.count_if(neg & (F.col("predicted") == "low")), F.count_if(neg)).alias("tnr"))
     hard = hard.withColumn("auc_hard", (F.col("tpr") + F.col("tnr")) / 2).drop("tpr", "tnr")
     scored = preds.withColumn("is_high", pos.cast("double"))
     ev = BinaryClassificationEvaluator(rawPredictionCol="p_high", labelCol="is_high",
