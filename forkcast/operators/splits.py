@@ -37,7 +37,10 @@ def stratified_split(df: DataFrame, key: str, label: str, train_fraction: float
     approximate quantile sketch (rank error at most ``n/accuracy``) brackets
     the cut in a narrow band of hash values; rows below the band are train,
     rows above are held out, and only the band (about ``6n/accuracy`` rows per
-    class) is sorted to place the cut exactly.
+    class) is sorted to place the cut exactly.  One counting pass checks that
+    the cut row lies inside each class's band; where it does not (a class so
+    small that one rank is wider than the bracket), the whole class is the
+    band, which is cheap precisely because the class is small.
     """
     delta = 3.0 / accuracy
     h = key_hash(key, seed)
@@ -47,19 +50,27 @@ def stratified_split(df: DataFrame, key: str, label: str, train_fraction: float
         F.percentile_approx("__h", F.array(F.lit(max(0.0, train_fraction - delta)),
                                            F.lit(min(1.0, train_fraction + delta))), accuracy)
         .alias("__b")))
-    stats = stats.select(label, "__n", F.col("__b").getItem(0).alias("__lo"),
+    stats = stats.select(label, F.col("__b").getItem(0).alias("__lo"),
                          F.col("__b").getItem(1).alias("__hi"),
                          F.ceil(F.col("__n") * F.lit(train_fraction)).alias("__k"))
     # One row per class: bounded by the number of classes.
     tagged = hashed.join(broadcast_if_small(stats, 10_000), on=label, how="inner")
-    below = F.col("__h") < F.col("__lo")
-    above = F.col("__h") > F.col("__hi")
-    n_below = tagged.where(below).groupBy(label).agg(F.count(F.lit(1)).alias("__c"))
-    band = (tagged.where(~below & ~above)
-            .join(broadcast_if_small(n_below, 10_000), on=label, how="left")
-            .withColumn("__r", F.coalesce(F.col("__c"), F.lit(0))
+    checks = tagged.groupBy(label).agg(
+        F.count_if(F.col("__h") < F.col("__lo")).alias("__below"),
+        F.count_if(F.col("__h") <= F.col("__hi")).alias("__upto"))
+    ok = (F.col("__below") < F.col("__k")) & (F.col("__upto") >= F.col("__k"))
+    bounds = stats.join(checks, on=label).select(
+        label, "__k",
+        F.when(ok, F.col("__lo")).alias("__lo"), F.when(ok, F.col("__hi")).alias("__hi"),
+        F.when(ok, F.col("__below")).otherwise(F.lit(0)).alias("__c"))
+    placed = hashed.join(broadcast_if_small(bounds, 10_000), on=label, how="inner")
+    # A null bound (class failed the check) leaves every row of it in the band.
+    below = F.coalesce(F.col("__h") < F.col("__lo"), F.lit(False))
+    above = F.coalesce(F.col("__h") > F.col("__hi"), F.lit(False))
+    band = (placed.where(~below & ~above)
+            .withColumn("__r", F.col("__c")
                         + F.row_number().over(Window.partitionBy(label).orderBy("__h", key)))
             .withColumn(out, F.when(F.col("__r") <= F.col("__k"), labels[0]).otherwise(labels[1]))
-            .drop("__c", "__r"))
-    rest = tagged.where(below | above).withColumn(out, F.when(below, labels[0]).otherwise(labels[1]))
-    return rest.unionByName(band).drop("__h", "__n", "__lo", "__hi", "__k")
+            .drop("__r"))
+    rest = placed.where(below | above).withColumn(out, F.when(below, labels[0]).otherwise(labels[1]))
+    return rest.unionByName(band).drop("__h", "__lo", "__hi", "__k", "__c")

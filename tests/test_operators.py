@@ -123,3 +123,15 @@ def test_quantile_bins_cut_by_value(spark):
             assert r.q == 1 + int(sum(c < r.v for c in cuts))
     # Equal values share a bin.
     assert len({r.q for r in out if r.v == 1.0}) == 1
+
+
+def test_stratified_split_small_classes_default_sketch(spark):
+    # Every class size from 1 to 60: one rank is wider than the sketch bracket.
+    rows = [(f"c{n}-{i}", f"c{n}") for n in range(1, 61) for i in range(n)]
+    df = spark.createDataFrame(rows, "id string, label string")
+    out = stratified_split(df, "id", "label", 0.7, seed=7)
+    counts = {r.label: r.n for r in out.where("split = 'train'").groupBy("label").count()
+              .withColumnRenamed("count", "n").collect()}
+    assert out.count() == len(rows)
+    for n in range(1, 61):
+        assert counts.get(f"c{n}", 0) == math.ceil(0.7 * n), n
