@@ -185,8 +185,15 @@ def bottom_sentiment_businesses_2016(spark: SparkSession, data_dir: str) -> Data
     return reviewers.bottom_sentiment_businesses(yearly_business_sentiment(spark, data_dir))
 
 
+def _scored_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored tips written once to the shared folder, for jobs that read them
+    more than once (and for the size checks before their broadcasts)."""
+    return cut_lineage(tip_sentiment_score(spark, data_dir), "scored_tips")
+
+
 def leader_sentiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    yearly = yearly_business_sentiment(spark, data_dir)
+    # The yearly table feeds three branches: written once.
+    yearly = cut_lineage(yearly_business_sentiment(spark, data_dir), "yearly_sentiment")
     return reviewers.leader_sentiment_history(yearly, reviewers.top_sentiment_businesses(yearly),
                                               reviewers.bottom_sentiment_businesses(yearly))
 
@@ -196,16 +203,17 @@ def reviewer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_reviewer_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = tip_sentiment_score(spark, data_dir)
+    scored = _scored_once(spark, data_dir)
     return reviewers.flagged_reviewer_tips(scored, reviewers.reviewer_deviation(scored))
 
 
 def near_duplicate_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviewers.near_duplicate_tips(flagged_reviewer_tips(spark, data_dir))
+    flagged = cut_lineage(flagged_reviewer_tips(spark, data_dir), "flagged_tips")
+    return reviewers.near_duplicate_tips(flagged)
 
 
 def tip_text_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = tip_sentiment_score(spark, data_dir)
+    scored = _scored_once(spark, data_dir)
     return reviewers.tip_text_lookup(scored, reviewers.reviewer_deviation(scored))
 
 

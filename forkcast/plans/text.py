@@ -75,33 +75,48 @@ def _map_literal(pairs: dict[str, int]) -> Column:
                              F.array(*[F.lit(int(v)) for _, v in items]))
 
 
-def _sum_hits(toks: Column, weights: Column) -> Column:
-    return F.aggregate(toks, F.lit(0).cast("long"),
-                       lambda acc, t: acc + F.coalesce(F.element_at(weights, t), F.lit(0)).cast("long"))
+def _hit_counts(toks: Column, pos: Column, neg: Column) -> Column:
+    """struct(positive, negative): lexicon hits of a token array, one pass."""
+    zero = F.struct(F.lit(0).cast("long").alias("positive"), F.lit(0).cast("long").alias("negative"))
+    return F.aggregate(toks, zero, lambda acc, t: F.struct(
+        (acc["positive"] + F.coalesce(F.element_at(pos, t), F.lit(0)).cast("long")).alias("positive"),
+        (acc["negative"] + F.coalesce(F.element_at(neg, t), F.lit(0)).cast("long")).alias("negative")))
+
+
+SCORED_COLUMNS = ["business_id", "user_id", "text", "tip_date", "year"]
 
 
 def score_tips(rtips: DataFrame, words: DataFrame, keep_tokens: bool = False) -> DataFrame:
     """Sentiment = positive - negative lexicon hits per tip; tips with no hit
     are dropped.  Adds ``positive``, ``negative``, ``sentiment`` (and the
-    internal ``__tokens`` when ``keep_tokens``)."""
+    internal ``__tokens`` when ``keep_tokens``).
+
+    With a small lexicon each row is packed into a one-element array,
+    scored and filtered inside it, and unpacked with ``inline``: the tokens
+    are built once per tip, where a plain ``where`` on the counts would be
+    pushed below the projection and re-tokenize the text."""
     counts = polar_counts(words)
     toks = tokens(F.col("text"))
-    with_toks = rtips.withColumn("__tokens", toks)
-    if fits(counts, MAX_LITERAL_WORDS):
-        rows = counts.collect()
+    rows = counts.limit(MAX_LITERAL_WORDS + 1).collect()
+    if len(rows) <= MAX_LITERAL_WORDS:
         pos = _map_literal({r.word: r.pos for r in rows if r.pos})
         neg = _map_literal({r.word: r.neg for r in rows if r.neg})
-        scored = with_toks.withColumn("positive", _sum_hits(F.col("__tokens"), pos)) \
-                          .withColumn("negative", _sum_hits(F.col("__tokens"), neg))
+        packed = F.array(F.struct(*[F.col(c) for c in SCORED_COLUMNS], toks.alias("__tokens")))
+        hits = F.transform(packed, lambda r: r.withField("__h", _hit_counts(r["__tokens"], pos, neg)))
+        kept = F.filter(hits, lambda r: (r["__h"]["positive"] + r["__h"]["negative"]) > 0)
+        scored = rtips.select(F.inline(kept)).select(
+            *SCORED_COLUMNS, "__tokens", F.col("__h.positive").alias("positive"),
+            F.col("__h.negative").alias("negative"))
     else:
+        with_toks = rtips.withColumn("__tokens", toks)
         ided = cut_lineage(with_toks.withColumn("__tip", F.monotonically_increasing_id()))
         hits = (ided.select("__tip", F.explode("__tokens").alias("word"))
                 .join(counts, on="word")
                 .groupBy("__tip").agg(F.sum("pos").alias("positive"), F.sum("neg").alias("negative")))
-        scored = ided.join(hits, on="__tip", how="left").drop("__tip").fillna(0, ["positive", "negative"])
+        scored = ided.join(hits, on="__tip", how="inner").drop("__tip")
     scored = scored.where((F.col("positive") + F.col("negative")) > 0) \
                    .withColumn("sentiment", F.col("positive") - F.col("negative"))
-    cols = ["business_id", "user_id", "text", "tip_date", "year", "positive", "negative", "sentiment"]
+    cols = [*SCORED_COLUMNS, "positive", "negative", "sentiment"]
     return scored.select(*cols, *(["__tokens"] if keep_tokens else []))
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.plans.flatten import is_restaurant
-from forkcast.plans.text import polar_counts, tip_date, _map_literal, _sum_hits, MAX_LITERAL_WORDS
+from forkcast.plans.text import MAX_LITERAL_WORDS, _hit_counts, _map_literal, polar_counts, tip_date
 from forkcast.functions.text import tokens
-from forkcast.session import fits
 from forkcast.sources.schemas import TIPS
 
 
@@ -40,21 +39,21 @@ def yearly_sentiment_state(stream: DataFrame, business: DataFrame, words: DataFr
     """Running tip count and sentiment sum per (restaurant, year).  No
     watermark: late tips of any year still count (state is one row per
     business-year)."""
-    counts = polar_counts(words)
-    if not fits(counts, MAX_LITERAL_WORDS):
+    rows = polar_counts(words).limit(MAX_LITERAL_WORDS + 1).collect()
+    if len(rows) > MAX_LITERAL_WORDS:
         raise ValueError("lexicon too large to score a stream in place")
-    rows = counts.collect()
     pos = _map_literal({r.word: r.pos for r in rows if r.pos})
     neg = _map_literal({r.word: r.neg for r in rows if r.neg})
     rest = business.where(is_restaurant()).select("business_id")
-    toks = tokens(F.col("text"))
-    scored = (stream.join(rest, on="business_id", how="left_semi")
-              .select("business_id", F.year(tip_date()).alias("year"),
-                      _sum_hits(toks, pos).alias("positive"), _sum_hits(toks, neg).alias("negative"))
-              .where((F.col("positive") + F.col("negative") > 0) & F.col("year").isNotNull()))
+    # Tips with no lexicon hit add nothing; keeping them out of the state
+    # needs a filter, done inside a one-element array so tokens are built once.
+    packed = F.array(F.struct(F.col("business_id"), F.year(tip_date()).alias("year"),
+                              _hit_counts(tokens(F.col("text")), pos, neg).alias("h")))
+    kept = F.filter(packed, lambda r: ((r["h"]["positive"] + r["h"]["negative"]) > 0) & r["year"].isNotNull())
+    scored = (stream.join(rest, on="business_id", how="left_semi").select(F.inline(kept))
+              .select("business_id", "year", (F.col("h.positive") - F.col("h.negative")).alias("sentiment")))
     return scored.groupBy("business_id", "year").agg(
-        F.count(F.lit(1)).alias("tip_count"),
-        F.sum(F.col("positive") - F.col("negative")).alias("sentiment_sum"))
+        F.count(F.lit(1)).alias("tip_count"), F.sum("sentiment").alias("sentiment_sum"))
 
 
 def _overwrite_sink(result_path: str):
