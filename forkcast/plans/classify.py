@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forkcast.functions import parsing as P
 from forkcast.operators.splits import stratified_split as _stratified_split
 from forkcast.operators.stats import total_rows
-from forkcast.plans.flatten import flat_restaurants
+from forkcast.plans.flatten import HOURS_ENTRIES, flat_restaurants, with_hours_entries
 from forkcast.session import cut_lineage
 
 # Yes/no amenities: output column -> attribute key (nested keys as Parent.key).
@@ -61,10 +61,11 @@ def class_share(labels: DataFrame) -> DataFrame:
             .withColumn("percent", F.lit(100.0) * F.col("n") / total_rows(labels)))
 
 
-def open_hours_columns() -> list[Column]:
+def open_hours_columns(entries: Column | None = None) -> list[Column]:
     """Weekly open hours at hour precision (missing side = 99, so a closed day
-    adds 0 and a day with one side adds abs(99 - h)) and weekend day flags."""
-    entries = P.hours_entries(F.col("hours"))
+    adds 0 and a day with one side adds abs(99 - h)) and weekend day flags.
+    ``entries`` is the parsed hours column (see ``with_parsed``)."""
+    entries = P.hours_entries(F.col("hours")) if entries is None else entries
     hour = {}
     for day in P.WEEKDAYS:
         hour[(day, "open")] = P.clock_hour(P.day_open_text(entries, day))
@@ -79,12 +80,22 @@ def open_hours_columns() -> list[Column]:
 
 
 def open_hours_per_week(business: DataFrame, city: str = "Las Vegas") -> DataFrame:
-    return city_restaurants(business, city).select("business_id", *open_hours_columns())
+    return with_hours_entries(city_restaurants(business, city)).select(
+        "business_id", *open_hours_columns(F.col(HOURS_ENTRIES)))
 
 
-def amenity_columns() -> list[Column]:
+ATTRIBUTE_ENTRIES = "__attribute_entries"
+
+
+def with_parsed(df: DataFrame) -> DataFrame:
+    """Parse hours and attributes once into columns, so the many feature
+    columns read them instead of each re-parsing the texts."""
+    return with_hours_entries(df).withColumn(ATTRIBUTE_ENTRIES, P.attribute_entries(F.col("attributes")))
+
+
+def amenity_columns(entries: Column | None = None) -> list[Column]:
     """0/1 amenity features and the numeric price range from attribute texts."""
-    e = P.attribute_entries(F.col("attributes"))
+    e = P.attribute_entries(F.col("attributes")) if entries is None else entries
     flag = lambda cond: F.when(cond, 1).otherwise(0)
     cols = [flag(P.attribute_is(e, key, "True")).alias(name) for name, key in YES_NO_AMENITIES.items()]
     price = F.array_max(F.transform(P.attribute_values(e, "RestaurantsPriceRange2"),
@@ -103,7 +114,8 @@ def amenity_columns() -> list[Column]:
 
 
 def amenity_flags(business: DataFrame, city: str = "Las Vegas") -> DataFrame:
-    return city_restaurants(business, city).select("business_id", *amenity_columns())
+    return with_parsed(city_restaurants(business, city)).select(
+        "business_id", *amenity_columns(F.col(ATTRIBUTE_ENTRIES)))
 
 
 def classification_features(business: DataFrame, city: str = "Las Vegas") -> DataFrame:
@@ -112,8 +124,9 @@ def classification_features(business: DataFrame, city: str = "Las Vegas") -> Dat
     rows = city_restaurants(business, city).where(F.col("stars").isNotNull())
     cuisines = [F.when(F.array_contains("categories", c), 1).otherwise(0).alias(n)
                 for n, c in CUISINE_FEATURES.items()]
-    wide = rows.select("business_id", label_of(F.col("stars")).alias("label"),
-                       *open_hours_columns(), *cuisines, *amenity_columns())
+    wide = with_parsed(rows).select("business_id", label_of(F.col("stars")).alias("label"),
+                                    *open_hours_columns(F.col(HOURS_ENTRIES)), *cuisines,
+                                    *amenity_columns(F.col(ATTRIBUTE_ENTRIES)))
     return wide.select("business_id", "label", *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 

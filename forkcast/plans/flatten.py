@@ -96,9 +96,17 @@ def opening_hours_resolved(business: DataFrame) -> DataFrame:
     return rest.select("business_id", F.inline(days))
 
 
-def hours_wide_columns(hours: Column | None = None) -> list[Column]:
-    hours = F.col("hours") if hours is None else hours
-    entries = P.hours_entries(hours)
+HOURS_ENTRIES = "__hours_entries"
+
+
+def with_hours_entries(df: DataFrame) -> DataFrame:
+    """Parse ``hours`` once into a column; the per-day columns then read it
+    instead of each re-parsing the texts."""
+    return df.withColumn(HOURS_ENTRIES, P.hours_entries(F.col("hours")))
+
+
+def hours_wide_columns(entries: Column | None = None) -> list[Column]:
+    entries = P.hours_entries(F.col("hours")) if entries is None else entries
     cols = []
     for day in P.WEEKDAYS:
         cols.append(P.day_open_text(entries, day).alias(f"{day.lower()}_open"))
@@ -113,7 +121,7 @@ def opening_hours_wide(business: DataFrame) -> DataFrame:
     """One row per restaurant with a resolved day: the chosen open/close texts
     per weekday (as written in the source), null when the day is absent."""
     rest = business.where(is_restaurant() & has_listed_category() & has_resolved_hours())
-    return rest.select("business_id", *hours_wide_columns())
+    return with_hours_entries(rest).select("business_id", *hours_wide_columns(F.col(HOURS_ENTRIES)))
 
 
 # ---------------------------------------------------------- tips and checkins
@@ -149,8 +157,9 @@ def flat_restaurant_table(business: DataFrame, tips: DataFrame, checkins: DataFr
     """The wide restaurant table later jobs read: business columns, the 14
     weekday open/close texts, the 28 category flags, all attributes as a
     ``map<attribute, array<value>>``, and tip / check-in totals."""
-    flat = flat_restaurants(business)
-    entries = P.attribute_entries(F.col("attributes"))
+    flat = with_hours_entries(flat_restaurants(business)) \
+        .withColumn("__attribute_entries", P.attribute_entries(F.col("attributes")))
+    entries = F.col("__attribute_entries")
     keys = F.array_distinct(F.transform(entries, lambda e: e["attribute"]))
     attr_map = F.map_from_arrays(
         keys, F.transform(keys, lambda k: F.array_distinct(
@@ -158,6 +167,6 @@ def flat_restaurant_table(business: DataFrame, tips: DataFrame, checkins: DataFr
     wide = flat.select(
         "business_id", "name", "neighborhood", "address", "city", "state", "postal_code",
         "latitude", "longitude", "stars", "review_count", "is_open", "type",
-        *hours_wide_columns(), *category_flag_columns(), attr_map.alias("attributes"),
+        *hours_wide_columns(F.col(HOURS_ENTRIES)), *category_flag_columns(), attr_map.alias("attributes"),
     )
     return wide.join(activity_rollup(tips, checkins), on="business_id", how="left")
