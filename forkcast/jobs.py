@@ -248,7 +248,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _class_design(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify._design(classification_features(spark, data_dir), stratified_split(spark, data_dir))
+    # Written once: every solver iteration and every fold re-reads it.
+    design = classify._design(classification_features(spark, data_dir), stratified_split(spark, data_dir))
+    return cut_lineage(design, "class_design")
 
 
 def logistic_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
