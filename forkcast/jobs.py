@@ -372,41 +372,39 @@ def yearly_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_text_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole text job: restaurant tips are scored once (checkpointed in the
-    shared folder), then every text output is derived from that one frame and
-    written under one run folder.  Returns (output, rows) per written output."""
+    """Whole text job: restaurant tips are scored once (written to the shared
+    folder), then every text output is derived from that one frame and
+    written under one run folder.  Outputs that feed others (yearly means,
+    deviations, flagged tips) are read back from where they were written, so
+    nothing upstream is computed twice.  Returns (output, rows) per output."""
     from functools import reduce
 
     from pyspark.sql import functions as F
 
     t = Tables(spark, data_dir)
+    run = new_work_path(spark, "tip_text_analysis")
+    names: list[str] = []
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{run}/{name}")
+        names.append(name)
+        return spark.read.parquet(f"{run}/{name}")
+
     stop = text.stop_word_list(t.stop_words)
     rtips = text.restaurant_tips(t.tips, t.business)
     scored_tokens = cut_lineage(text.score_tips(rtips, t.sentiment_words, keep_tokens=True))
-    scored = scored_tokens.drop("__tokens")
-    yearly = reviewers.yearly_business_sentiment(scored, t.business)
-    deviation = reviewers.reviewer_deviation(scored)
-    flagged = reviewers.flagged_reviewer_tips(scored, deviation)
-    top = reviewers.top_sentiment_businesses(yearly)
-    bottom = reviewers.bottom_sentiment_businesses(yearly)
-    outputs = {
-        "tip_sentiment_score": scored,
-        "top_words": text.top_words(rtips, stop),
-        "smiley_counts": text.smiley_counts(rtips),
-        "extreme_tips": text.extreme_tips(scored),
-        "signed_top_words": text.signed_top_words(scored_tokens, stop),
-        "yearly_business_sentiment": yearly,
-        "top_sentiment_businesses_2016": top,
-        "bottom_sentiment_businesses_2016": bottom,
-        "leader_sentiment_history": reviewers.leader_sentiment_history(yearly, top, bottom),
-        "reviewer_deviation": deviation,
-        "flagged_reviewer_tips": flagged,
-        "near_duplicate_tips": reviewers.near_duplicate_tips(flagged),
-    }
-    run = new_work_path(spark, "tip_text_analysis")
-    counts = []
-    for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{run}/{name}")
-        counts.append(spark.read.parquet(f"{run}/{name}")
-                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows"))
+    scored = save("tip_sentiment_score", scored_tokens.drop("__tokens"))
+    save("top_words", text.top_words(rtips, stop))
+    save("smiley_counts", text.smiley_counts(rtips))
+    save("extreme_tips", text.extreme_tips(scored))
+    save("signed_top_words", text.signed_top_words(scored_tokens, stop))
+    yearly = save("yearly_business_sentiment", reviewers.yearly_business_sentiment(scored, t.business))
+    top = save("top_sentiment_businesses_2016", reviewers.top_sentiment_businesses(yearly))
+    bottom = save("bottom_sentiment_businesses_2016", reviewers.bottom_sentiment_businesses(yearly))
+    save("leader_sentiment_history", reviewers.leader_sentiment_history(yearly, top, bottom))
+    deviation = save("reviewer_deviation", reviewers.reviewer_deviation(scored))
+    flagged = save("flagged_reviewer_tips", reviewers.flagged_reviewer_tips(scored, deviation))
+    save("near_duplicate_tips", reviewers.near_duplicate_tips(flagged))
+    counts = [spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("output"), "rows") for name in names]
     return reduce(lambda a, b: a.unionByName(b), counts)

@@ -87,6 +87,11 @@ def open_hours_per_week(business: DataFrame, city: str = "Las Vegas") -> DataFra
 ATTRIBUTE_ENTRIES = "__attribute_entries"
 
 
+def flag(cond: Column) -> Column:
+    """1 where ``cond`` holds, else 0 (null counts as 0)."""
+    return F.when(cond, 1).otherwise(0)
+
+
 def with_parsed(df: DataFrame) -> DataFrame:
     """Parse hours and attributes once into columns, so the many feature
     columns read them instead of each re-parsing the texts."""
@@ -96,7 +101,6 @@ def with_parsed(df: DataFrame) -> DataFrame:
 def amenity_columns(entries: Column | None = None) -> list[Column]:
     """0/1 amenity features and the numeric price range from attribute texts."""
     e = P.attribute_entries(F.col("attributes")) if entries is None else entries
-    flag = lambda cond: F.when(cond, 1).otherwise(0)
     cols = [flag(P.attribute_is(e, key, "True")).alias(name) for name, key in YES_NO_AMENITIES.items()]
     price = F.array_max(F.transform(P.attribute_values(e, "RestaurantsPriceRange2"),
                                     lambda v: v.try_cast("int")))
