@@ -73,7 +73,8 @@ def grade_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_rating_ols(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inspections.grade_rating_ols(grade_vs_rating(spark, data_dir))
+    # Two fits and their summaries each scan the joined rows: written once.
+    return inspections.grade_rating_ols(cut_lineage(grade_vs_rating(spark, data_dir), "grade_vs_rating"))
 
 
 def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
