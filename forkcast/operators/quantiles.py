@@ -46,3 +46,61 @@ def with_quantile_bin(df: DataFrame, value: str, n_bins: int, out: str,
     cuts = quantile_cuts(over if over is not None else df, value, n_bins, exact)
     b = bin_by_cuts(F.col(value).cast("double"), cuts, n_bins - 1)
     return df.withColumn(out, (F.lit(n_bins + 1) - b).cast("int") if reverse else b)
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                    accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quantiles (position ``1 + (n-1)p`` over the
+    non-null values) of several columns without buffering every distinct
+    value in one task.
+
+    Values are stacked into (column_name, v).  A quantile sketch brackets the
+    two order statistics each probability needs in a narrow value band; one
+    counting pass checks, per (column, probability), that both ranks fall in
+    the band, and only band rows (about ``6n/accuracy`` per target) are
+    ranked.  A target whose band misses (a column so small that one rank is
+    wider than the bracket) ranks the whole column, which is cheap because it
+    is small.  Output: column_name, p_index, value (null without values).
+    """
+    delta = 3.0 / accuracy
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns
+    ]))).where(F.col("v").isNotNull())
+    fractions = [x for p in probs for x in (max(0.0, p - delta), min(1.0, p + delta))]
+    stats = stacked.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx("v", F.array(*[F.lit(x) for x in fractions]), accuracy).alias("__b"))
+    targets = stats.select("column_name", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("p_index"),
+                 (F.lit(1.0) + (F.col("__n") - 1) * F.lit(p)).alias("__pos"),
+                 F.col("__b").getItem(2 * i).alias("__a"),
+                 F.col("__b").getItem(2 * i + 1).alias("__z"))
+        for i, p in enumerate(probs)])))
+    targets = targets.select("column_name", "p_index", "__a", "__z",
+                             F.floor("__pos").cast("long").alias("__rlo"),
+                             F.ceil("__pos").cast("long").alias("__rhi"),
+                             (F.col("__pos") - F.floor("__pos")).alias("__frac"))
+    # One row per (column, probability): a handful of rows.
+    tagged = stacked.join(F.broadcast(targets), on="column_name")
+    checks = tagged.groupBy("column_name", "p_index").agg(
+        F.count_if(F.col("v") < F.col("__a")).alias("__below"),
+        F.count_if(F.col("v") <= F.col("__z")).alias("__upto"))
+    ok = (F.col("__below") < F.col("__rlo")) & (F.col("__upto") >= F.col("__rhi"))
+    bounds = targets.join(checks, on=["column_name", "p_index"]).select(
+        "column_name", "p_index", "__rlo", "__rhi", "__frac",
+        F.when(ok, F.col("__a")).alias("__a"), F.when(ok, F.col("__z")).alias("__z"),
+        F.when(ok, F.col("__below")).otherwise(F.lit(0)).alias("__c"))
+    placed = stacked.join(F.broadcast(bounds), on="column_name")
+    in_band = (F.coalesce(F.col("v") >= F.col("__a"), F.lit(True))
+               & F.coalesce(F.col("v") <= F.col("__z"), F.lit(True)))
+    from pyspark.sql import Window
+
+    rank = F.col("__c") + F.row_number().over(Window.partitionBy("column_name", "p_index").orderBy("v"))
+    ranked = placed.where(in_band).withColumn("__r", rank)
+    picked = ranked.where((F.col("__r") == F.col("__rlo")) | (F.col("__r") == F.col("__rhi"))) \
+        .groupBy("column_name", "p_index").agg(
+            F.max_by("v", F.col("__r") == F.col("__rlo")).alias("__lo"),
+            F.max_by("v", F.col("__r") == F.col("__rhi")).alias("__hi"),
+            F.first("__frac").alias("__frac"))
+    value = F.col("__lo") + F.col("__frac") * (F.col("__hi") - F.col("__lo"))
+    return picked.select("column_name", "p_index", value.alias("value"))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forkcast.operators.quantiles import exact_quantiles
+
 
 def total_rows(df: DataFrame) -> Column:
     """Row count of ``df`` as a scalar-subquery column."""
@@ -57,19 +59,26 @@ def six_number_summary(df: DataFrame, columns: list[str], exact: bool = True) ->
     """min, q1, median, mean, q3, max and nulls per numeric column.
 
     Quartiles interpolate linearly at position ``1 + (n-1)p``.  Exact
-    ``percentile`` buffers one counter per distinct value; pass
-    ``exact=False`` for columns with unbounded distinct values."""
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    quartiles come from ``exact_quantiles`` (sketch-bracketed order
+    statistics), so no task buffers every distinct value; ``exact=False``
+    uses ``percentile_approx``."""
+    probs = [0.25, 0.5, 0.75]
     aggs = []
     for c in columns:
         v = F.col(c).cast("double")
-        q = F.percentile(v, probs) if exact else F.percentile_approx(v, probs, 10000).cast("array<double>")
-        aggs.append(F.struct(F.lit(c).alias("column_name"), F.min(v).alias("min"),
-                             q.getItem(0).alias("q1"), q.getItem(1).alias("median"),
-                             F.avg(v).alias("mean"), q.getItem(2).alias("q3"),
-                             F.max(v).alias("max"), F.count_if(v.isNull()).alias("nulls")).alias(c))
-    one = df.agg(*aggs)
-    return one.select(F.inline(F.array(*[F.col(c) for c in columns])))
+        parts = [F.lit(c).alias("column_name"), F.min(v).alias("min"), F.avg(v).alias("mean"),
+                 F.max(v).alias("max"), F.count_if(v.isNull()).alias("nulls")]
+        if not exact:
+            q = F.percentile_approx(v, F.array(*[F.lit(p) for p in probs]), 10000).cast("array<double>")
+            parts += [q.getItem(i).alias(n) for i, n in enumerate(["q1", "median", "q3"])]
+        aggs.append(F.struct(*parts).alias(c))
+    one = df.agg(*aggs).select(F.inline(F.array(*[F.col(c) for c in columns])))
+    if exact:
+        q = exact_quantiles(df, columns, probs).groupBy("column_name").agg(
+            *[F.max(F.when(F.col("p_index") == i, F.col("value"))).alias(n)
+              for i, n in enumerate(["q1", "median", "q3"])])
+        one = one.join(q, on="column_name", how="left")
+    return one.select("column_name", "min", "q1", "median", "mean", "q3", "max", "nulls")
 
 
 def histogram(df: DataFrame, value: str, breaks: list[float], group_cols: list[str] | None = None,

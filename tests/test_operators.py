@@ -135,3 +135,21 @@ def test_stratified_split_small_classes_default_sketch(spark):
     assert out.count() == len(rows)
     for n in range(1, 61):
         assert counts.get(f"c{n}", 0) == math.ceil(0.7 * n), n
+
+
+def test_exact_quantiles_match_numpy(spark):
+    from forkcast.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(9)
+    big = [float(rnd.randint(0, 500)) for _ in range(5000)]        # heavy ties
+    rows = [(big[i], float(i) if i < 3 else None, 7.0 if i % 2 else None, None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(6)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    for accuracy in (20, 10000):
+        got = {(r.column_name, r.p_index): r.value
+               for r in exact_quantiles(df, ["a", "b", "c", "d"], probs, accuracy).collect()}
+        for col, vals in (("a", big), ("b", [0.0, 1.0, 2.0]), ("c", [7.0] * 2500)):
+            want = np.percentile(vals, [100 * p for p in probs])
+            for i, w in enumerate(want):
+                assert math.isclose(got[(col, i)], w, rel_tol=1e-12, abs_tol=1e-12), (col, i, accuracy)
+        assert not any(k[0] == "d" for k in got)
