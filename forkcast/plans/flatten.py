@@ -89,13 +89,6 @@ def restaurant_category_flags(business: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- hours
 
-def opening_hours_resolved(business: DataFrame) -> DataFrame:
-    """Per (business_id, day): earliest open and latest close in minutes."""
-    rest = business.where(is_restaurant() & has_listed_category())
-    days = P.resolved_days(P.hours_entries(F.col("hours")))
-    return rest.select("business_id", F.inline(days))
-
-
 HOURS_ENTRIES = "__hours_entries"
 
 
@@ -105,6 +98,13 @@ def with_hours_entries(df: DataFrame) -> DataFrame:
     return df.withColumn(HOURS_ENTRIES, P.hours_entries(F.col("hours")))
 
 
+def opening_hours_resolved(business: DataFrame) -> DataFrame:
+    """Per (business_id, day): earliest open and latest close in minutes."""
+    rest = with_hours_entries(business.where(is_restaurant() & has_listed_category()))
+    days = P.resolved_days(F.col(HOURS_ENTRIES))
+    return rest.select("business_id", F.inline(days))
+
+
 def hours_wide_columns(entries: Column | None = None) -> list[Column]:
     entries = P.hours_entries(F.col("hours")) if entries is None else entries
     cols = []
