@@ -16,7 +16,7 @@ from itertools import accumulate
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORDS = re.compile(r"\w+")
@@ -133,15 +133,19 @@ def leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     return found
 
 
+def _holds_none(text: Column, items: list[tuple[int, str]], error_rate: float) -> Column:
+    @F.pandas_udf("boolean")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = PassageFinder(items, error_rate)
+        for texts in batches:
+            yield pd.Series([next(finder.find(t), None) is None for t in texts], dtype=bool)
+    return clean(text)
+
+
 def without_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """The documents that hold no test item."""
     for items in _blocks(benchmark):
-        @F.pandas_udf("boolean")
-        def clean(batches: Iterator[pd.Series], items=items) -> Iterator[pd.Series]:
-            finder = PassageFinder(items, error_rate)
-            for texts in batches:
-                yield pd.Series([next(finder.find(t), None) is None for t in texts], dtype=bool)
-        documents = documents.where(clean("text"))
+        documents = documents.where(_holds_none(F.col("text"), items, error_rate))
     return documents
 
 
