@@ -84,8 +84,13 @@ def repeated_lines(documents: DataFrame, min_documents: int = 3, min_chars: int
         lines, runs = scratch.keep(each), LineRuns(scratch)
         for batch in range(batches):
             runs.add(lines.where(F.col("batch") == batch))
-        repeated = runs.seen().where(F.col("documents") >= min_documents).drop("documents")
-        return checkpointed(lines.join(repeated, HASH).where("doc_id <> keeper")
+        repeated = scratch.keep(runs.seen().where(F.col("documents") >= min_documents))
+        # At most a thousand lines can each be a thousandth of all: these few are
+        # broadcast, so that no task gets all copies of a very common line.
+        common = F.col("documents") * 1000 >= lines.count()
+        few = F.broadcast(repeated.where(common))
+        matched = lines.join(few, HASH).union(lines.join(few, HASH, "left_anti").join(repeated.where(~common), HASH))
+        return checkpointed(matched.where("doc_id <> keeper")
                             .groupBy("doc_id").agg(F.array_sort(F.collect_set("position")).alias("dropped")))
 
 

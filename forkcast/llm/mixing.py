@@ -64,7 +64,7 @@ def _sum_before(rows: DataFrame, scratch: Scratch, keys: list[str], order: list[
 
 
 def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2,
-        slice_rows: int = 20_000) -> DataFrame:
+        slice_rows: int = 5_000) -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and
     ``copies`` (how often the mix takes the document) for each row of ``documents``.
 
