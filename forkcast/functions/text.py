@@ -34,6 +34,5 @@ def smileys(text: Column, fold_case: bool = True) -> Column:
 
 
 def without_words(toks: Column, words: list[str]) -> Column:
-    """Drop tokens found in a (small, size-checked) word list."""
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))]) if words else F.array().cast("array<string>")
-    return F.filter(toks, lambda t: ~F.array_contains(stop, t))
+    """Drop tokens found in a word list."""
+    return F.filter(toks, lambda t: ~t.isin(sorted(set(words)))) if words else toks

@@ -6,6 +6,7 @@ tables put them under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forkcast.plans import classify, flatten, inspections, places, regress, reviewers, text, validate
 from forkcast.session import cut_lineage, new_work_path, shared_dir
 from forkcast.sources import export
-from forkcast.sources.tables import Tables
+from forkcast.sources.tables import Tables, table_path
 from forkcast.streaming import tips as streaming
 
 log = logging.getLogger(__name__)
@@ -65,7 +66,7 @@ def grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_quintiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inspections.grade_quintiles_approx(inspections_clean(spark, data_dir))
+    return inspections.grade_quintiles(inspections_clean(spark, data_dir))
 
 
 def grade_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,26 +141,32 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------- text
 
 def restaurant_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant tips; the number of tips without a valid date is logged."""
+    log.info("tips without a valid date: %d", text.unparsed_date_count(Tables(spark, data_dir).tips))
+    return _restaurant_tips(spark, data_dir)
+
+
+def _restaurant_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return text.restaurant_tips(t.tips, t.business)
 
 
 def tip_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.score_tips(restaurant_tips(spark, data_dir), Tables(spark, data_dir).sentiment_words)
+    return text.score_tips(_restaurant_tips(spark, data_dir), Tables(spark, data_dir).sentiment_words)
 
 
 def _scored_with_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.score_tips(restaurant_tips(spark, data_dir), Tables(spark, data_dir).sentiment_words,
+    return text.score_tips(_restaurant_tips(spark, data_dir), Tables(spark, data_dir).sentiment_words,
                            keep_tokens=True)
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = text.stop_word_list(Tables(spark, data_dir).stop_words)
-    return text.top_words(restaurant_tips(spark, data_dir), stop)
+    return text.top_words(_restaurant_tips(spark, data_dir), stop)
 
 
 def smiley_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.smiley_counts(restaurant_tips(spark, data_dir))
+    return text.smiley_counts(_restaurant_tips(spark, data_dir))
 
 
 def extreme_tips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +225,32 @@ def tip_text_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewers.tip_text_lookup(scored, reviewers.reviewer_deviation(scored))
 
 
+def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewers.near_duplicate_clusters(Tables(spark, data_dir).tip_log)
+
+
+def reviewer_tip_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return reviewers.reviewer_tip_bursts(t.tip_log, t.business)
+
+
+def consistently_negative_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewers.consistently_negative_reviewers(tip_sentiment_score(spark, data_dir))
+
+
+def sentiment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.sentiment_calendar(tip_sentiment_score(spark, data_dir))
+
+
+def cuisine_rating_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.cuisine_rating_by_state(state_economics(spark, data_dir), Tables(spark, data_dir).business)
+
+
+def grade_trend_per_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inspections.grade_trend_per_restaurant(
+        inspections_clean(spark, data_dir), Tables(spark, data_dir).business, tip_sentiment_score(spark, data_dir))
+
+
 def near_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewers.near_duplicate_candidates(Tables(spark, data_dir).tips)
 
@@ -326,9 +359,22 @@ def flat_restaurant_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _tag(data_dir: str) -> str:
+    """Names what belongs to one folder of tables, the same on every run."""
+    return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+
+
+def restaurant_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summary of the closed businesses, then merge all businesses into it as one batch."""
+    t = Tables(spark, data_dir)
+    path = new_work_path(spark, "restaurant_summary")
+    export.write_summary(export.restaurant_summary(t.business.where("is_open = 0"), t.tips, t.checkins), path)
+    return export.upsert_summary(spark, path, t.business, t.tips, t.checkins)
+
+
 def flat_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    path = new_work_path(spark, "restaurant_summary_csv")
+    path = f"{shared_dir(spark)}/restaurant_summary_csv-{_tag(data_dir)}"
     return export.csv_round_trip(export.restaurant_summary(t.business, t.tips, t.checkins), path)
 
 
@@ -345,9 +391,7 @@ def tip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    import hashlib
-    tag = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    base = f"{shared_dir(spark)}/streams/{name}-{tag}"
+    base = f"{shared_dir(spark)}/streams/{name}-{_tag(data_dir)}"
     return f"{base}/result", f"{base}/checkpoint"
 
 
@@ -355,7 +399,7 @@ def tip_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tips folder into running per-business totals; progress and
     state persist under the shared folder, so a rerun resumes."""
     result, ckpt = _stream_paths(spark, "tip_totals", data_dir)
-    streaming.run_to_end(streaming.tip_totals_state(streaming.tip_stream(spark, data_dir, "tips.parquet")),
+    streaming.run_to_end(streaming.tip_totals_state(streaming.tip_stream(spark, table_path(data_dir, "tips"))),
                          result, ckpt)
     return spark.read.parquet(result)
 
@@ -363,7 +407,7 @@ def tip_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     result, ckpt = _stream_paths(spark, "yearly_sentiment", data_dir)
-    state = streaming.yearly_sentiment_state(streaming.tip_stream(spark, data_dir, "tips.parquet"),
+    state = streaming.yearly_sentiment_state(streaming.tip_stream(spark, table_path(data_dir, "tips")),
                                              t.business, t.sentiment_words)
     streaming.run_to_end(state, result, ckpt)
     from pyspark.sql import functions as F

@@ -2,9 +2,8 @@
 without materializing the pairs.
 
 Distinct texts of a group are spread over hash blocks of about
-``block_size`` texts; blocks of one group are self-joined on the group key
-(block i with block j >= i) and each joined row sums the edit distances of its
-block pair with nested array aggregates.  Work stays k^2 distance evaluations,
+``block_size`` texts; each pair of blocks of one group is a row of its own,
+which sums its edit distances with nested array aggregates.  Work stays k^2 distance evaluations,
 but rows emitted per group are (k / block_size)^2 block pairs, and no task
 holds more than two blocks, so one hot group is split across many tasks.
 """
@@ -18,15 +17,13 @@ from forkcast.session import broadcast_if_small
 
 
 def _pair_sums(a, b):
-    """(sum d, sum d^2) over all (x in a, y in b) with ``levenshtein``."""
-    s1 = F.aggregate(a, F.lit(0).cast("long"),
-                     lambda acc, x: acc + F.aggregate(b, F.lit(0).cast("long"),
-                                                      lambda acc2, y: acc2 + F.levenshtein(x, y)))
-    s2 = F.aggregate(a, F.lit(0).cast("long"),
-                     lambda acc, x: acc + F.aggregate(
-                         b, F.lit(0).cast("long"),
-                         lambda acc2, y: acc2 + F.levenshtein(x, y) * F.levenshtein(x, y)))
-    return s1, s2
+    """struct(s1, s2): the sums of d and d^2 over all (x in a, y in b) with ``levenshtein``."""
+    zero = F.struct(F.lit(0).cast("long").alias("s1"), F.lit(0).cast("long").alias("s2"))
+
+    def add(acc, d):
+        return F.struct((acc["s1"] + d).alias("s1"), (acc["s2"] + d * d).alias("s2"))
+
+    return F.aggregate(a, zero, lambda acc, x: F.aggregate(F.transform(b, lambda y: F.levenshtein(x, y).cast("long")), acc, add))
 
 
 def pairwise_edit_distance(df: DataFrame, group_cols: list[str], text: str,
@@ -40,13 +37,17 @@ def pairwise_edit_distance(df: DataFrame, group_cols: list[str], text: str,
     sizes = sizes.withColumn("__nb", F.greatest(F.lit(1), F.ceil(F.col("__k") / F.lit(block_size))))
     blocked = (distinct.join(broadcast_if_small(sizes, 1_000_000), on=group_cols)
                .withColumn("__blk", F.pmod(F.xxhash64(text), F.col("__nb"))))
-    blocks = blocked.groupBy(*group_cols, "__blk", "__k").agg(F.collect_list(text).alias("__t"))
-    left = blocks.select(*group_cols, "__k", F.col("__blk").alias("__b1"), F.col("__t").alias("__a"))
-    right = blocks.select(*group_cols, F.col("__blk").alias("__b2"), F.col("__t").alias("__b"))
-    pairs = left.join(right, on=group_cols).where(F.col("__b1") <= F.col("__b2"))
-    s1, s2 = _pair_sums(F.col("__a"), F.col("__b"))
-    weight = F.when(F.col("__b1") == F.col("__b2"), 1).otherwise(2)
-    sums = pairs.select(*group_cols, "__k", (s1 * weight).alias("__s1"), (s2 * weight).alias("__s2"))
+    # Every text goes to each pair of blocks that its own is part of.  The pairs
+    # of one group have keys of their own, so they spread over all tasks.
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("__nb") - 1))
+    sent = (blocked.withColumn("__other", other)
+            .withColumn("__lo", F.least("__blk", "__other")).withColumn("__hi", F.greatest("__blk", "__other")))
+    pairs = sent.groupBy(*group_cols, "__k", "__lo", "__hi").agg(
+        F.collect_list(F.when(F.col("__blk") == F.col("__lo"), F.col(text))).alias("__a"),
+        F.collect_list(F.when(F.col("__blk") == F.col("__hi"), F.col(text))).alias("__b"))
+    weight = F.when(F.col("__lo") == F.col("__hi"), 1).otherwise(2)
+    sums = (pairs.withColumn("__s", _pair_sums(F.col("__a"), F.col("__b")))
+            .select(*group_cols, "__k", (F.col("__s.s1") * weight).alias("__s1"), (F.col("__s.s2") * weight).alias("__s2")))
     agg = sums.groupBy(*group_cols).agg(F.first("__k").alias("__k"), F.sum("__s1").alias("__s1"),
                                         F.sum("__s2").alias("__s2"))
     n = (F.col("__k") * F.col("__k")).cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkcast.session import broadcast_if_small
+from forkcast.session import broadcast_if_small, checkpointed
 
 
 def key_hash(key: str, seed: int) -> Column:
@@ -53,7 +53,9 @@ def stratified_split(df: DataFrame, key: str, label: str, train_fraction: float
     stats = stats.select(label, F.col("__b").getItem(0).alias("__lo"),
                          F.col("__b").getItem(1).alias("__hi"),
                          F.ceil(F.col("__n") * F.lit(train_fraction)).alias("__k"))
-    # One row per class: bounded by the number of classes.
+    # A sketch can answer differently when it is evaluated again, so its answer
+    # is kept: every branch below sees the same bounds.  One row per class.
+    stats = checkpointed(stats)
     tagged = hashed.join(broadcast_if_small(stats, 10_000), on=label, how="inner")
     checks = tagged.groupBy(label).agg(
         F.count_if(F.col("__h") < F.col("__lo")).alias("__below"),

@@ -270,7 +270,7 @@ def model_comparison(preds: DataFrame) -> DataFrame:
     hard = hard.withColumn("auc_hard", (F.col("tpr") + F.col("tnr")) / 2).drop("tpr", "tnr")
     scored = preds.withColumn("is_high", pos.cast("double"))
     ev = BinaryClassificationEvaluator(rawPredictionCol="p_high", labelCol="is_high",
-                                       metricName="areaUnderROC")
+                                       metricName="areaUnderROC", numBins=0)
     rows = []
     for r in hard.select("model", "split").collect():
         part = scored.where((F.col("model") == r.model) & (F.col("split") == r.split))

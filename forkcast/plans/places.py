@@ -44,6 +44,15 @@ def restaurant_cuisines_long(business: DataFrame, min_reviews: int = 200) -> Dat
                        "name", "city", "stars", "review_count")
 
 
+def cuisine_rating_by_state(economics: DataFrame, business: DataFrame) -> DataFrame:
+    """Mean stars and review volume per ranked cuisine and state, with the state's economy quintiles."""
+    cuisines = F.array_intersect("categories", F.array(*[F.lit(c) for c in RANKED_CUISINES]))
+    rows = economics.select("business_id", "gdp_quintile", "census_quintile").join(business, on="business_id")
+    return rows.withColumn("cuisine", F.explode(cuisines)).groupBy("cuisine", "state").agg(
+        F.count(F.lit(1)).alias("restaurants"), F.avg("stars").alias("mean_stars"), F.sum("review_count").alias("total_reviews"),
+        F.max("gdp_quintile").alias("gdp_quintile"), F.max("census_quintile").alias("census_quintile"))
+
+
 def best_restaurant_per_cuisine(cuisines_long: DataFrame) -> DataFrame:
     """Per cuisine: the top-rated restaurant, most reviews breaking ties; a
     cuisine whose top review count is shared yields no row (average-tie rank

@@ -1,10 +1,9 @@
 """Tip text analysis: restaurant tips, lexicon sentiment scores, word and
 emoticon frequencies, the most positive and negative tips.
 
-Scoring is a per-row expression: the polarity lexicon is a small parameter
-table, checked for size and turned into a map literal, so every tip is scored
-where it is read, with no join or shuffle of tip rows.  A lexicon too large
-for that is joined instead, on a checkpointed tip id.
+Scoring is a per-row expression: the polarity lexicon is a parameter table
+that goes into the plan as hash sets, so every tip is scored where it is read,
+with no join or shuffle of tip rows.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from pyspark.sql import functions as F
 
 from forkcast.functions.text import smileys, strip_punctuation, tokens, without_words
 from forkcast.plans.flatten import is_restaurant
-from forkcast.session import broadcast_if_small, cut_lineage, fits
+from forkcast.session import broadcast_if_small
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MAX_LITERAL_WORDS = 50_000
 
 
 def tip_date(date: Column | None = None) -> Column:
@@ -59,28 +57,33 @@ def polar_counts(words: DataFrame, lexicon: str = "polar") -> DataFrame:
         F.count_if(F.col("sentiment") == "negative").alias("neg"))
 
 
-def stop_word_list(stop_words: DataFrame, max_words: int = MAX_LITERAL_WORDS) -> list[str]:
-    """Stop words of every lexicon, as a size-checked Python list."""
-    words = stop_words.select("word").distinct()
-    if not fits(words, max_words):
-        raise ValueError(f"stop-word list exceeds {max_words} words")
-    return [r.word for r in words.collect()]
+def stop_word_list(stop_words: DataFrame) -> list[str]:
+    """The stop words of every list."""
+    return [r.word for r in stop_words.select("word").distinct().collect()]
 
 
-def _map_literal(pairs: dict[str, int]) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    items = sorted(pairs.items())
-    return F.map_from_arrays(F.array(*[F.lit(k) for k, _ in items]),
-                             F.array(*[F.lit(int(v)) for _, v in items]))
+def lexicon_hits(toks: Column, counts: DataFrame) -> Column:
+    """struct(positive, negative): lexicon hits of a token array.
 
+    The words go into the plan as hash sets, one for each polarity and number
+    of listings, so a token is looked up in constant time whatever the size of
+    the lexicon."""
+    sets: dict[str, dict[int, list[str]]] = {"pos": {}, "neg": {}}
+    for r in counts.collect():
+        for side, by_count in sets.items():
+            if r[side]:
+                by_count.setdefault(r[side], []).append(r.word)
 
-def _hit_counts(toks: Column, pos: Column, neg: Column) -> Column:
-    """struct(positive, negative): lexicon hits of a token array, one pass."""
-    zero = F.struct(F.lit(0).cast("long").alias("positive"), F.lit(0).cast("long").alias("negative"))
-    return F.aggregate(toks, zero, lambda acc, t: F.struct(
-        (acc["positive"] + F.coalesce(F.element_at(pos, t), F.lit(0)).cast("long")).alias("positive"),
-        (acc["negative"] + F.coalesce(F.element_at(neg, t), F.lit(0)).cast("long")).alias("negative")))
+    def among(words: list[str]):
+        return lambda t: t.isin(words)
+
+    def hits(side: str) -> Column:
+        total = F.lit(0).cast("long")
+        for n, words in sorted(sets[side].items()):
+            total = total + F.size(F.filter(toks, among(words))) * F.lit(n)
+        return total
+
+    return F.struct(hits("pos").alias("positive"), hits("neg").alias("negative"))
 
 
 SCORED_COLUMNS = ["business_id", "user_id", "text", "tip_date", "year"]
@@ -91,31 +94,17 @@ def score_tips(rtips: DataFrame, words: DataFrame, keep_tokens: bool = False) ->
     are dropped.  Adds ``positive``, ``negative``, ``sentiment`` (and the
     internal ``__tokens`` when ``keep_tokens``).
 
-    With a small lexicon each row is packed into a one-element array,
-    scored and filtered inside it, and unpacked with ``inline``: the tokens
-    are built once per tip, where a plain ``where`` on the counts would be
-    pushed below the projection and re-tokenize the text."""
+    Each row is packed into a one-element array, scored and filtered inside
+    it, and unpacked with ``inline``: the tokens are built once per tip, where
+    a plain ``where`` on the counts would be pushed below the projection and
+    re-tokenize the text."""
     counts = polar_counts(words)
-    toks = tokens(F.col("text"))
-    rows = counts.limit(MAX_LITERAL_WORDS + 1).collect()
-    if len(rows) <= MAX_LITERAL_WORDS:
-        pos = _map_literal({r.word: r.pos for r in rows if r.pos})
-        neg = _map_literal({r.word: r.neg for r in rows if r.neg})
-        packed = F.array(F.struct(*[F.col(c) for c in SCORED_COLUMNS], toks.alias("__tokens")))
-        hits = F.transform(packed, lambda r: r.withField("__h", _hit_counts(r["__tokens"], pos, neg)))
-        kept = F.filter(hits, lambda r: (r["__h"]["positive"] + r["__h"]["negative"]) > 0)
-        scored = rtips.select(F.inline(kept)).select(
-            *SCORED_COLUMNS, "__tokens", F.col("__h.positive").alias("positive"),
-            F.col("__h.negative").alias("negative"))
-    else:
-        with_toks = rtips.withColumn("__tokens", toks)
-        ided = cut_lineage(with_toks.withColumn("__tip", F.monotonically_increasing_id()))
-        hits = (ided.select("__tip", F.explode("__tokens").alias("word"))
-                .join(counts, on="word")
-                .groupBy("__tip").agg(F.sum("pos").alias("positive"), F.sum("neg").alias("negative")))
-        scored = ided.join(hits, on="__tip", how="inner").drop("__tip")
-    scored = scored.where((F.col("positive") + F.col("negative")) > 0) \
-                   .withColumn("sentiment", F.col("positive") - F.col("negative"))
+    packed = F.array(F.struct(*[F.col(c) for c in SCORED_COLUMNS], tokens(F.col("text")).alias("__tokens")))
+    hits = F.transform(packed, lambda r: r.withField("__h", lexicon_hits(r["__tokens"], counts)))
+    kept = F.filter(hits, lambda r: (r["__h"]["positive"] + r["__h"]["negative"]) > 0)
+    scored = rtips.select(F.inline(kept)).select(
+        *SCORED_COLUMNS, "__tokens", F.col("__h.positive").alias("positive"), F.col("__h.negative").alias("negative"))
+    scored = scored.withColumn("sentiment", F.col("positive") - F.col("negative"))
     cols = [*SCORED_COLUMNS, "positive", "negative", "sentiment"]
     return scored.select(*cols, *(["__tokens"] if keep_tokens else []))
 
@@ -126,6 +115,16 @@ def cleaned_text(text: Column | None = None) -> Column:
     return strip_punctuation(text)
 
 
+def sentiment_calendar(scored: DataFrame) -> DataFrame:
+    """Number and mean sentiment of tips per day, month and year.  Months and
+    years are summed from the days, so the tips are aggregated once."""
+    d = F.col("tip_date")
+    days = (scored.where(d.isNotNull()).groupBy("tip_date").agg(F.count(F.lit(1)).alias("n"), F.sum("sentiment").alias("total"))
+            .select(F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"), "n", "total"))
+    return days.rollup("year", "month", "day").agg(
+        F.sum("n").alias("tip_count"), (F.sum("total") / F.sum("n")).alias("mean_sentiment")).where("year is not null")
+
+
 # --------------------------------------------------------------- frequencies
 
 def top_words(rtips: DataFrame, stop: list[str]) -> DataFrame:

@@ -3,12 +3,13 @@ table refreshed by upserting batches of business records."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forkcast.plans.flatten import activity_rollup, is_restaurant, tip_totals
-from forkcast.session import cut_lineage
+from forkcast.plans.flatten import activity_rollup, is_restaurant
 
 CSV_SUMMARY_SCHEMA = T.StructType([
     T.StructField("business_id", T.StringType()), T.StructField("name", T.StringType()),
@@ -20,15 +21,15 @@ CSV_SUMMARY_SCHEMA = T.StructType([
 ])
 
 # CSV options shared by writer and reader so text survives unchanged: quoted
-# fields may hold commas, quotes (doubled) and newlines; blanks are kept; a
-# null is written as the marker \N and an empty text as "" so the two stay
-# apart on the way back.
-NULL_MARKER = "\\N"
+# fields may hold commas, quotes (doubled) and newlines; blanks are kept.  A
+# null is an empty field and an empty text a quoted one.
 CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": NULL_MARKER, "emptyValue": '""', "quoteAll": "false",
 }
+WRITTEN = {"nullValue": "", "emptyValue": '""'}
+# The reader turns empty fields into a mark that no text holds, and that into null.
+READ = {"nullValue": "\x00", "emptyValue": ""}
 
 
 def restaurant_summary(business: DataFrame, tips: DataFrame, checkins: DataFrame) -> DataFrame:
@@ -42,13 +43,11 @@ def restaurant_summary(business: DataFrame, tips: DataFrame, checkins: DataFrame
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a UTF-8 CSV folder with a header; replaces ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, **WRITTEN).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = CSV_SUMMARY_SCHEMA) -> DataFrame:
-    opts = dict(CSV_OPTIONS)
-    opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **READ).csv(path)
 
 
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
@@ -58,36 +57,28 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
 
 # -------------------------------------------------------------------- upsert
 
-SUMMARY_COLUMNS = ["business_id", "name", "city", "stars", "review_count", "total_num_tips"]
-
-
-def summary_rows(business: DataFrame, tips: DataFrame) -> DataFrame:
-    """One row per restaurant: the keyed summary the upsert maintains."""
-    rest = business.where(is_restaurant()).select("business_id", "name", "city", "stars", "review_count")
-    return rest.join(tip_totals(tips).select("business_id", "total_num_tips"), on="business_id",
-                     how="left").select(*SUMMARY_COLUMNS)
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the summary table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    done = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+    return spark.read.schema(CSV_SUMMARY_SCHEMA).parquet(max(d.getPath().getParent().toString() for d in done))
 
 
-def write_summary(business: DataFrame, tips: DataFrame, path: str) -> None:
-    """Initial load of the summary table."""
-    summary_rows(business, tips).write.mode("overwrite").parquet(path)
+def write_summary(summary: DataFrame, path: str) -> None:
+    """Add a version of the summary table.  Readers see the old one until it is complete."""
+    summary.write.parquet(f"{path}/version-{time.time_ns():020d}")
 
 
-def upsert_summary(spark: SparkSession, path: str, batch: DataFrame, tips: DataFrame) -> DataFrame:
+def upsert_summary(spark: SparkSession, path: str, batch: DataFrame, tips: DataFrame, checkins: DataFrame) -> DataFrame:
     """Merge a batch of business records into the summary table at ``path``.
 
-    Every batch business_id replaces its old row (or is added); a batch id
-    that is not a restaurant removes the old row.  A business_id repeated in
-    the batch raises ``ValueError`` before anything is written.  The merged
-    table is checkpointed before it replaces the old one, so the write never
-    reads the files it overwrites; rerunning a batch gives the same table."""
+    All rows of a batch business_id are replaced together, and a business that
+    is no restaurant any more loses its rows.  A business_id repeated in the
+    batch raises ``ValueError`` before anything is written.  Rerunning a batch
+    gives the same table."""
     dup = batch.groupBy("business_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if dup.limit(1).count() > 0:
+    if not dup.isEmpty():
         raise ValueError("batch repeats a business_id; nothing written")
-    ids = batch.select("business_id")
-    current = spark.read.parquet(path)
-    kept = current.join(ids, on="business_id", how="left_anti")
-    fresh = summary_rows(batch, tips.join(ids, on="business_id", how="left_semi"))
-    merged = cut_lineage(kept.unionByName(fresh))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    kept = read_summary(spark, path).join(batch.select("business_id"), on="business_id", how="left_anti")
+    write_summary(kept.unionByName(restaurant_summary(batch, tips, checkins)), path)
+    return read_summary(spark, path)

@@ -52,7 +52,14 @@ SENTIMENT_WORDS = _struct(
 
 STOP_WORDS = _struct(("word", S), ("lexicon", S))
 
+TIP_LOG = T.StructType([
+    T.StructField("tip_id", T.LongType()), T.StructField("user_id", T.StringType()),
+    T.StructField("business_id", T.StringType()), T.StructField("tip_date", T.DateType()),
+    T.StructField("text", T.StringType()), T.StructField("likes", T.IntegerType()),
+])
+
 SCHEMAS = {
+    "tip_log": TIP_LOG,
     "business": BUSINESS,
     "tips": TIPS,
     "checkins": CHECKINS,

@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.plans.flatten import is_restaurant
-from forkcast.plans.text import MAX_LITERAL_WORDS, _hit_counts, _map_literal, polar_counts, tip_date
+from forkcast.plans.text import lexicon_hits, polar_counts, tip_date
 from forkcast.functions.text import tokens
 from forkcast.sources.schemas import TIPS
 
 
-def tip_stream(spark: SparkSession, folder: str, file_glob: str = "tips*.parquet",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TIPS).option("pathGlobFilter", file_glob)
+def tip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tips from one Parquet file or from a folder to which part files are added."""
+    reader = spark.readStream.schema(TIPS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # As a plain path, a stream takes folders only; as a pattern, files too.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def tip_totals_state(stream: DataFrame) -> DataFrame:
@@ -39,16 +40,11 @@ def yearly_sentiment_state(stream: DataFrame, business: DataFrame, words: DataFr
     """Running tip count and sentiment sum per (restaurant, year).  No
     watermark: late tips of any year still count (state is one row per
     business-year)."""
-    rows = polar_counts(words).limit(MAX_LITERAL_WORDS + 1).collect()
-    if len(rows) > MAX_LITERAL_WORDS:
-        raise ValueError("lexicon too large to score a stream in place")
-    pos = _map_literal({r.word: r.pos for r in rows if r.pos})
-    neg = _map_literal({r.word: r.neg for r in rows if r.neg})
     rest = business.where(is_restaurant()).select("business_id")
     # Tips with no lexicon hit add nothing; keeping them out of the state
     # needs a filter, done inside a one-element array so tokens are built once.
     packed = F.array(F.struct(F.col("business_id"), F.year(tip_date()).alias("year"),
-                              _hit_counts(tokens(F.col("text")), pos, neg).alias("h")))
+                              lexicon_hits(tokens(F.col("text")), polar_counts(words)).alias("h")))
     kept = F.filter(packed, lambda r: ((r["h"]["positive"] + r["h"]["negative"]) > 0) & r["year"].isNotNull())
     scored = (stream.join(rest, on="business_id", how="left_semi").select(F.inline(kept))
               .select("business_id", "year", (F.col("h.positive") - F.col("h.negative")).alias("sentiment")))

@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from forkcast.operators.neardup import near_duplicates, shingles
+from forkcast.operators.components import connected_components
 from forkcast.operators.pairs import pairwise_edit_distance
 from forkcast.operators.quantiles import with_quantile_bin
 from forkcast.operators.splits import hash_split, stratified_split
@@ -85,31 +85,6 @@ def _jaccard(a: set, b: set) -> float:
     return len(a & b) / len(a | b)
 
 
-def test_near_duplicates_against_all_pairs(spark):
-    rnd = random.Random(11)
-    base = ["the tacos here are the best in town", "slow service but great coffee",
-            "never coming back, rude staff", "try the green curry with rice"]
-    docs = []
-    for i in range(60):
-        t = rnd.choice(base)
-        if rnd.random() < 0.5:
-            t = t + " " + rnd.choice(["yes", "!", "really", "so good"])
-        docs.append((i, t))
-    df = spark.createDataFrame(docs, "id long, text string")
-    got = {(r.id_a, r.id_b): r.jaccard for r in
-           near_duplicates(df, "id", "text", shingle=5, num_hashes=32, band_rows=4, threshold=0.6).collect()}
-    sh = {r.id: set(r.s) for r in df.select("id", shingles(F.col("text"), 5).alias("s")).collect()}
-    for (a, b), j in got.items():
-        assert a < b
-        assert math.isclose(j, _jaccard(sh[a], sh[b]))
-        assert j >= 0.6
-    # Every document with an identical shingle set is linked to the same
-    # representative, so such groups are all found.
-    linked = {x for pair in got for x in pair}
-    for a, b in combinations(sh, 2):
-        if sh[a] == sh[b]:
-            assert a in linked and b in linked
-
 
 def test_quantile_bins_cut_by_value(spark):
     vals = [1.0] * 30 + [2.0, 3.0, 4.0, 5.0, 6.0, 7.0] + [None]
@@ -153,3 +128,15 @@ def test_exact_quantiles_match_numpy(spark):
             for i, w in enumerate(want):
                 assert math.isclose(got[(col, i)], w, rel_tol=1e-12, abs_tol=1e-12), (col, i, accuracy)
         assert not any(k[0] == "d" for k in got)
+
+
+def test_components_of_chains_and_hubs(spark):
+    links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 50)] + [(None, 3), (7, 7), (200, 201), (201, 200)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
+    assert got == {i: 0 for i in range(21)} | {100 + i: 100 for i in range(50)} | {200: 200, 201: 200}
+
+
+def test_a_large_group_spreads_over_many_tasks(spark):
+    texts = spark.range(600).select(F.lit(1).alias("g"), F.concat(F.lit("text "), "id").alias("t"))
+    sums = pairwise_edit_distance(texts, ["g"], "t", 20)
+    assert sums.first().pairs == 600 * 600

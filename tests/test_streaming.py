@@ -24,7 +24,7 @@ def test_tip_totals_stream_is_incremental(spark, sf001, tmp_path):
     pq.write_table(first.toArrow(), str(inbox / "tips-part1.parquet"))
 
     def run():
-        state = streaming.tip_totals_state(streaming.tip_stream(spark, str(inbox), "*.parquet"))
+        state = streaming.tip_totals_state(streaming.tip_stream(spark, str(inbox)))
         streaming.run_to_end(state, result, ckpt)
         return sorted(tuple(r) for r in spark.read.parquet(result)
                       .select("business_id", "total_num_tip_likes", "total_num_tips").collect())

@@ -3,12 +3,16 @@ computations over the same scored tips."""
 
 from __future__ import annotations
 
-import math
+from itertools import combinations
 
-from forkcast import jobs
-from forkcast.operators.neardup import shingles
 from pyspark.sql import functions as F
 
+from forkcast import jobs
+from forkcast.functions.text import tokens
+from forkcast.plans.reviewers import near_duplicate_clusters
+from forkcast.plans.text import score_tips
+from forkcast.sources.tables import Tables
+
 
 def test_extreme_tips_sentiment_sequences(spark, sf001):
     scored = sorted(r.sentiment for r in jobs.tip_sentiment_score(spark, sf001).collect())
@@ -28,15 +32,35 @@ def test_whole_text_job_matches_single_jobs(spark, sf001):
         assert counts[name] == getattr(jobs, name)(spark, sf001).count(), name
 
 
-def test_near_duplicate_candidates_are_verified(spark, sf0001):
-    pairs = jobs.near_duplicate_candidates(spark, sf0001).collect()
-    texts = sorted({t for p in pairs for t in (p.text_a, p.text_b)})
-    if not texts:
-        return
-    sh = {r.t: set(r.s) for r in spark.createDataFrame([(t,) for t in texts], "t string")
-          .select("t", shingles(F.col("t"), 5).alias("s")).collect()}
-    for p in pairs:
-        a, b = sh[p.text_a], sh[p.text_b]
-        assert p.text_a != p.text_b
-        assert math.isclose(p.jaccard, len(a & b) / len(a | b))
-        assert p.jaccard >= 0.6
+def word_pairs(text):
+    words = text.split()
+    return set(zip(words, words[1:])) if len(words) > 1 else set(words)
+
+
+def test_near_duplicate_search_finds_every_pair(spark, sf0001):
+    texts = {" ".join(r.w) for r in Tables(spark, sf0001).tips.select(tokens(F.col("text")).alias("w")).collect() if r.w}
+    sets = [(t, word_pairs(t)) for t in sorted(texts)]
+    want = {(a, b) for (a, x), (b, y) in combinations(sets, 2) if len(x & y) >= 0.6 * len(x | y)}
+    got = {tuple(sorted((p.text_a, p.text_b))) for p in jobs.near_duplicate_candidates(spark, sf0001).collect()}
+    assert want and got == want
+
+
+def test_clusters_join_texts_that_are_linked_through_others(spark):
+    # Tips made up for this test: a chain of copies, a repeated row, single words and texts without words.
+    rows = [(1, "u1", "The best tacos in all of town, really"), (1, "u1", "The best tacos in all of town, really"),
+            (2, "u2", "best tacos in all of town really good"), (3, "u3", "tacos in all of town really good stuff"),
+            (4, "u1", "WOW!"), (5, "u4", "wow 5"), (6, "u5", "12"), (7, "u6", None), (8, "u7", "something else altogether")]
+    got = {r.cluster_text: (r.n_texts, r.n_tips, r.n_users, r.user_ids)
+           for r in near_duplicate_clusters(spark.createDataFrame(rows, "tip_id long, user_id string, text string")).collect()}
+    assert got == {"best tacos in all of town really good": (3, 3, 3, ["u1", "u2", "u3"]), "wow": (1, 2, 2, ["u1", "u4"])}
+
+
+def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark):
+    # Tips and words made up for this test; "fine" is listed twice as positive.
+    tips = spark.createDataFrame([("b", "u", "Fine, FINE food but awful service", None, 2016), ("b", "u", "nothing here", None, 2016)],
+                                 "business_id string, user_id string, text string, tip_date date, year int")
+    listed = [("fine", "positive", "polar")] * 2 + [("awful", "negative", "polar")]
+    for more in (0, 5000):
+        words = spark.createDataFrame(listed + [(f"w{'x' * (i % 7)}{chr(97 + i % 26)}{'y' * (i // 26)}", "positive", "polar") for i in range(more // 50)],
+                                      "word string, sentiment string, lexicon string")
+        assert [(r.positive, r.negative, r.sentiment) for r in score_tips(tips, words).collect()] == [(4, 1, 3)]
