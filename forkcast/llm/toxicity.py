@@ -37,7 +37,8 @@ def learn_lexicon(rows: DataFrame, min_share: float = 0.01, min_odds: float = 2.
     """Terms and their log odds from ``text``, ``label``.  A term that ends in
     ``*`` stands for all words that begin so.
 
-    A term has to be in at least three toxic texts and ``min_share`` of them.
+    A term has to be in at least three toxic texts and ``min_share`` of them,
+    with odds that are no accident: at least twice their standard error.
     Equal texts count once.  The ``MAX_TERMS`` terms with the highest odds are
     the lexicon.
     """
@@ -51,9 +52,10 @@ def learn_lexicon(rows: DataFrame, min_share: float = 0.01, min_odds: float = 2.
     terms = words.select(F.explode(F.when(F.char_length("word") > SHORTEST_STEM, F.concat(F.array("word"), stems))
                                    .otherwise(F.array("word"))).alias("term"), "toxic", "all")
     odds = F.log((F.col("toxic") + 0.5) / (n[1] + 1.0)) - F.log((F.col("all") - F.col("toxic") + 0.5) / (n[0] + 1.0))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("all") - F.col("toxic") + 0.5))
     chosen = (terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
               .where(F.col("toxic") >= max(3.0, min_share * n[1])).withColumn("odds", odds)
-              .where(F.col("odds") >= min_odds).orderBy(F.desc("odds"), "term").limit(MAX_TERMS))
+              .where((F.col("odds") >= min_odds) & (F.col("odds") >= 2 * error)).orderBy(F.desc("odds"), "term").limit(MAX_TERMS))
     return {r["term"]: r["odds"] for r in chosen.select("term", "odds").toArrow().to_pylist()}
 
 
