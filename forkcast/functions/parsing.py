@@ -177,8 +177,24 @@ def with_leading_minus(text: Column) -> Column:
     return F.when(F.substring(text, 1, 1) != F.lit("-"), F.concat(F.lit("-"), text)).otherwise(text)
 
 
+# ---------------------------------------------------------------------- dates
+
+def slash_date(text: Column) -> Column:
+    """The date that a text like ``"07/04/2016 12:00:00 AM"`` begins with; null
+    if there is none or it doesn't exist."""
+    date = F.substring(text, 1, 10)
+    return F.when(date.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(date, "MM/dd/yyyy"))
+
+
 # ---------------------------------------------------------------------- names
 
+def business_name_key(name: Column) -> Column:
+    """A business name without what varies between records: case, double
+    quotes, white space and a branch number (``#12``) at the end."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(name), '"', ""), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.trim(plain), "#[0-9]+$", ""))
+
+
 def snake_name(label: str) -> str:
     """``"American (Traditional)"`` -> ``"american_traditional"``;
     ``"BusinessAcceptsCreditCards"`` -> ``"business_accepts_credit_cards"``."""

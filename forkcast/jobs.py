@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.plans import classify, flatten, inspections, places, regress, reviewers, text, validate
+from forkcast.plans import classify, flatten, inspections, places, regress, reviewers, segments, text, validate
 from forkcast.session import cut_lineage, new_work_path, shared_dir
 from forkcast.sources import export
 from forkcast.sources.tables import Tables, table_path
@@ -95,8 +95,18 @@ def inspection_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.inspection_grade_counts(Tables(spark, data_dir).inspections)
 
 
+def inspection_business_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return inspections.inspection_business_link(t.inspections, t.business)
+
+
 # ------------------------------------------------------------------- places
 
+def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.restaurant_segments(Tables(spark, data_dir).business)
+
+
+
 def star_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.star_count(Tables(spark, data_dir).business)
 

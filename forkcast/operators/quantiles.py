@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forkcast.session import checkpointed
+
 
 def cut_probabilities(n_bins: int) -> list[float]:
     return [i / n_bins for i in range(1, n_bins)]
@@ -54,13 +56,12 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     non-null values) of several columns without buffering every distinct
     value in one task.
 
-    Values are stacked into (column_name, v).  A quantile sketch brackets the
-    two order statistics each probability needs in a narrow value band; one
-    counting pass checks, per (column, probability), that both ranks fall in
-    the band, and only band rows (about ``6n/accuracy`` per target) are
-    ranked.  A target whose band misses (a column so small that one rank is
-    wider than the bracket) ranks the whole column, which is cheap because it
-    is small.  Output: column_name, p_index, value (null without values).
+    Values are stacked into (column_name, v) and counted, so that ties are one
+    row from there on.  A quantile sketch brackets the order statistics that
+    each probability needs.  One counting pass checks the bracket, and only the
+    different values inside it are put in order.  Where a bracket misses (a
+    column so small that one rank is wider than it), all values of the column
+    are.  Output: column_name, p_index, value; no row for a column without values.
     """
     delta = 3.0 / accuracy
     stacked = df.select(F.inline(F.array(*[
@@ -68,39 +69,28 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     ]))).where(F.col("v").isNotNull())
     fractions = [x for p in probs for x in (max(0.0, p - delta), min(1.0, p + delta))]
     stats = stacked.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("v", F.array(*[F.lit(x) for x in fractions]), accuracy).alias("__b"))
-    targets = stats.select("column_name", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("p_index"),
-                 (F.lit(1.0) + (F.col("__n") - 1) * F.lit(p)).alias("__pos"),
-                 F.col("__b").getItem(2 * i).alias("__a"),
-                 F.col("__b").getItem(2 * i + 1).alias("__z"))
-        for i, p in enumerate(probs)])))
-    targets = targets.select("column_name", "p_index", "__a", "__z",
-                             F.floor("__pos").cast("long").alias("__rlo"),
-                             F.ceil("__pos").cast("long").alias("__rhi"),
-                             (F.col("__pos") - F.floor("__pos")).alias("__frac"))
-    # One row per (column, probability): a handful of rows.
-    tagged = stacked.join(F.broadcast(targets), on="column_name")
-    checks = tagged.groupBy("column_name", "p_index").agg(
-        F.count_if(F.col("v") < F.col("__a")).alias("__below"),
-        F.count_if(F.col("v") <= F.col("__z")).alias("__upto"))
-    ok = (F.col("__below") < F.col("__rlo")) & (F.col("__upto") >= F.col("__rhi"))
-    bounds = targets.join(checks, on=["column_name", "p_index"]).select(
-        "column_name", "p_index", "__rlo", "__rhi", "__frac",
-        F.when(ok, F.col("__a")).alias("__a"), F.when(ok, F.col("__z")).alias("__z"),
-        F.when(ok, F.col("__below")).otherwise(F.lit(0)).alias("__c"))
-    placed = stacked.join(F.broadcast(bounds), on="column_name")
-    in_band = (F.coalesce(F.col("v") >= F.col("__a"), F.lit(True))
-               & F.coalesce(F.col("v") <= F.col("__z"), F.lit(True)))
-    from pyspark.sql import Window
-
-    rank = F.col("__c") + F.row_number().over(Window.partitionBy("column_name", "p_index").orderBy("v"))
-    ranked = placed.where(in_band).withColumn("__r", rank)
-    picked = ranked.where((F.col("__r") == F.col("__rlo")) | (F.col("__r") == F.col("__rhi"))) \
-        .groupBy("column_name", "p_index").agg(
-            F.max_by("v", F.col("__r") == F.col("__rlo")).alias("__lo"),
-            F.max_by("v", F.col("__r") == F.col("__rhi")).alias("__hi"),
-            F.first("__frac").alias("__frac"))
-    value = F.col("__lo") + F.col("__frac") * (F.col("__hi") - F.col("__lo"))
-    return picked.select("column_name", "p_index", value.alias("value"))
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", F.array(*map(F.lit, fractions)), accuracy).alias("brackets"))
+    position = [F.lit(1.0) + (F.col("n") - 1) * F.lit(p) for p in probs]
+    # One row per column and probability.  A sketch can answer differently when
+    # it is evaluated again, so its answer is kept for the two passes below.
+    targets = checkpointed(stats.select("column_name", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("p_index"), F.floor(at).alias("first"), F.ceil(at).alias("second"), (at - F.floor(at)).alias("part"),
+                 F.col("brackets")[2 * i].alias("low"), F.col("brackets")[2 * i + 1].alias("high"))
+        for i, at in enumerate(position)]))))
+    counted = stacked.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("ties"))
+    checks = counted.join(F.broadcast(targets), on="column_name").groupBy("column_name", "p_index").agg(
+        F.sum(F.when(F.col("v") < F.col("low"), F.col("ties")).otherwise(0)).alias("below"),
+        F.sum(F.when(F.col("v") <= F.col("high"), F.col("ties")).otherwise(0)).alias("upto"))
+    holds = (F.col("below") < F.col("first")) & (F.col("upto") >= F.col("second"))
+    bounds = targets.join(checks, on=["column_name", "p_index"]).withColumn("holds", holds)
+    inside = ~F.col("holds") | F.col("v").between(F.col("low"), F.col("high"))
+    in_order = Window.partitionBy("column_name", "p_index").orderBy("v")
+    last = F.when(F.col("holds"), F.col("below")).otherwise(0) + F.sum("ties").over(in_order)
+    ranked = counted.join(F.broadcast(bounds), on="column_name").where(inside).withColumn("last", last)
+
+    def value_at(rank: str) -> Column:
+        return F.min(F.when(F.col("last") >= F.col(rank), F.col("v")))
+
+    low, high = value_at("first"), value_at("second")
+    return ranked.groupBy("column_name", "p_index", "part").agg((low + F.col("part") * (high - low)).alias("value")).drop("part")

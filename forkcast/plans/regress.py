@@ -4,6 +4,7 @@ a random-forest regression with importances, and their squared errors."""
 
 from __future__ import annotations
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,8 +68,6 @@ def fit_ols(train_rows: DataFrame):
     rows = cut_lineage(_ols_rows(train_rows))
     design_model = _design_pipeline(OLS_NUMERIC).fit(rows)
     levels = design_model.stages[0].labels            # descending; the last is the reference
-    if len(levels) > 1000:
-        raise ValueError("price_range has too many levels for indicator coding")
     kept = levels[:-1]
     names = [*OLS_NUMERIC, *[f"price_range_{lv}" for lv in kept],
              *[f"gdp_quintile:price_range_{lv}" for lv in kept]]
@@ -97,7 +96,7 @@ def ols_coefficients(train_rows: DataFrame) -> DataFrame:
     k = len(used)
     try:
         se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    except Exception:  # singular design: estimates only
+    except UnsupportedOperationException:  # singular design: estimates only
         se = tv = pv = [None] * (k + 1)
     coef = model.coefficients.toArray()
     stat = {i: (float(coef[j]), _f(se[j]), _f(tv[j]), _f(pv[j])) for j, i in enumerate(used)}

@@ -99,3 +99,29 @@ def test_stratified_split_counts(spark, sf001):
     for label in {k[0] for k in counts}:
         total = counts.get((label, "train"), 0) + counts.get((label, "validation"), 0)
         assert counts.get((label, "train"), 0) == math.ceil(0.7 * total)
+
+
+def test_error_table_matches_direct_errors(spark, sf001):
+    features = cut_lineage(jobs.regression_features(spark, sf001))
+    split = regress.regression_split(features)
+    got = {(r.model, r.data): r for r in regress.error_table(features, split).collect()}
+    assert set(got) == {(m, d) for m in ("Linear", "Random Forest") for d in ("Train", "Test")}
+    rows = features.join(split, on="business_id")
+    train = rows.where("split = 'train'")
+    design_model, ols, used, _ = regress.fit_ols(train)
+    for data in ("Train", "Test"):
+        part = rows.where(F.col("split") == data.lower())
+        d = regress.ols_predict(design_model, ols, used, part).select("stars", "prediction").toPandas()
+        r = got["Linear", data]
+        assert r.n == len(d) and math.isclose(r.mse, ((d.stars - d.prediction) ** 2).mean(), rel_tol=1e-6)
+    for r in got.values():
+        assert math.isclose(r.rmse, math.sqrt(r.mse))
+    # A forest fits its own training rows better than their mean does.
+    spread = train.where("price_range is not null").agg(F.var_pop("stars")).first()[0]
+    assert got["Random Forest", "Train"].mse < spread
+
+
+def test_forest_importances_are_shares(spark, sf001):
+    got = {r.feature: r.importance for r in jobs.star_forest_regression(spark, sf001).collect()}
+    assert set(got) == {*regress.CUISINES, "price_range", "gdp_quintile", "census_quintile"}
+    assert min(got.values()) >= 0 and math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
