@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.plans import classify, flatten, inspections, places, regress, reviewers, segments, text, validate
-from forkcast.session import cut_lineage, new_work_path, shared_dir
+from forkcast.session import Scratch, checkpointed, new_work_path, shared_dir
 from forkcast.sources import export
 from forkcast.sources.tables import Tables, table_path
 from forkcast.streaming import tips as streaming
@@ -75,7 +75,8 @@ def grade_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_rating_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     # Two fits and their summaries each scan the joined rows: written once.
-    return inspections.grade_rating_ols(cut_lineage(grade_vs_rating(spark, data_dir), "grade_vs_rating"))
+    with Scratch(spark, "grade_vs_rating") as scratch:
+        return inspections.grade_rating_ols(scratch.keep(grade_vs_rating(spark, data_dir)))
 
 
 def violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,17 +204,12 @@ def bottom_sentiment_businesses_2016(spark: SparkSession, data_dir: str) -> Data
     return reviewers.bottom_sentiment_businesses(yearly_business_sentiment(spark, data_dir))
 
 
-def _scored_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored tips written once to the shared folder, for jobs that read them
-    more than once (and for the size checks before their broadcasts)."""
-    return cut_lineage(tip_sentiment_score(spark, data_dir), "scored_tips")
-
-
 def leader_sentiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     # The yearly table feeds three branches: written once.
-    yearly = cut_lineage(yearly_business_sentiment(spark, data_dir), "yearly_sentiment")
-    return reviewers.leader_sentiment_history(yearly, reviewers.top_sentiment_businesses(yearly),
-                                              reviewers.bottom_sentiment_businesses(yearly))
+    with Scratch(spark, "yearly_sentiment") as scratch:
+        yearly = scratch.keep(yearly_business_sentiment(spark, data_dir))
+        return checkpointed(reviewers.leader_sentiment_history(
+            yearly, reviewers.top_sentiment_businesses(yearly), reviewers.bottom_sentiment_businesses(yearly)))
 
 
 def reviewer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,18 +217,20 @@ def reviewer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_reviewer_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _scored_once(spark, data_dir)
-    return reviewers.flagged_reviewer_tips(scored, reviewers.reviewer_deviation(scored))
+    # Scored tips are read once for the groups and once for their texts.
+    with Scratch(spark, "scored_tips") as scratch:
+        scored = scratch.keep(tip_sentiment_score(spark, data_dir))
+        return checkpointed(reviewers.flagged_reviewer_tips(scored, reviewers.reviewer_deviation(scored)))
 
 
 def near_duplicate_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = cut_lineage(flagged_reviewer_tips(spark, data_dir), "flagged_tips")
-    return reviewers.near_duplicate_tips(flagged)
+    return reviewers.near_duplicate_tips(flagged_reviewer_tips(spark, data_dir))
 
 
 def tip_text_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _scored_once(spark, data_dir)
-    return reviewers.tip_text_lookup(scored, reviewers.reviewer_deviation(scored))
+    with Scratch(spark, "scored_tips") as scratch:
+        scored = scratch.keep(tip_sentiment_score(spark, data_dir))
+        return checkpointed(reviewers.tip_text_lookup(scored, reviewers.reviewer_deviation(scored)))
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,35 +289,34 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.stratified_split(star_label(spark, data_dir))
 
 
-def _class_design(spark: SparkSession, data_dir: str) -> DataFrame:
+def _class_design(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
     # Written once: every solver iteration and every fold re-reads it.
-    design = classify._design(classification_features(spark, data_dir), stratified_split(spark, data_dir))
-    return cut_lineage(design, "class_design")
+    return scratch.keep(classify._design(classification_features(spark, data_dir), stratified_split(spark, data_dir)))
 
 
 def logistic_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify.logistic_coefficients(_class_design(spark, data_dir))
-
-
-def _class_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = classify.predictions(_class_design(spark, data_dir))
-    return cut_lineage(preds)
+    with Scratch(spark, "class_design") as scratch:
+        return classify.logistic_coefficients(_class_design(spark, data_dir, scratch))
 
 
 def forest_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify.forest_predictions(_class_predictions(spark, data_dir))
+    with Scratch(spark, "class_design") as scratch:
+        return checkpointed(classify.forest_predictions(_class_design(spark, data_dir, scratch)).select(
+            "business_id", "split", "label", "predicted", "chosen_features"))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify.confusion_counts(_class_predictions(spark, data_dir))
+    with Scratch(spark, "class_design") as scratch:
+        return checkpointed(classify.confusion_counts(classify.predictions(_class_design(spark, data_dir, scratch))))
 
 
 def star_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole classification job; the comparison table is written to the
     shared folder and returned as read back."""
-    table = classify.model_comparison(_class_predictions(spark, data_dir))
     path = new_work_path(spark, "star_model_comparison")
-    table.write.mode("overwrite").parquet(path)
+    with Scratch(spark, "class_design") as scratch:
+        both = scratch.keep(classify.predictions(_class_design(spark, data_dir, scratch)))
+        classify.model_comparison(both).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -333,28 +330,30 @@ def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return regress.regression_split(regression_features(spark, data_dir))
 
 
-def _regression_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def _regression_train(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
     # Materialized once: model fits re-scan their input many times.
-    feats = cut_lineage(regression_features(spark, data_dir))
+    feats = scratch.keep(regression_features(spark, data_dir))
     split = regress.regression_split(feats)
     return feats.join(split.where("split = 'train'"), on="business_id").drop("split")
 
 
 def star_ols_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regress.ols_coefficients(_regression_train(spark, data_dir))
+    with Scratch(spark, "regression") as scratch:
+        return regress.ols_coefficients(_regression_train(spark, data_dir, scratch), scratch)
 
 
 def star_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regress.forest_importances(_regression_train(spark, data_dir))
+    with Scratch(spark, "regression") as scratch:
+        return regress.forest_importances(_regression_train(spark, data_dir, scratch), scratch)
 
 
 def regression_error_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole regression job; the error table is written to the shared folder
     and returned as read back."""
-    feats = cut_lineage(regression_features(spark, data_dir))
-    table = regress.error_table(feats, regress.regression_split(feats))
     path = new_work_path(spark, "regression_error_table")
-    table.write.mode("overwrite").parquet(path)
+    with Scratch(spark, "regression") as scratch:
+        feats = scratch.keep(regression_features(spark, data_dir))
+        regress.error_table(feats, regress.regression_split(feats), scratch).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -447,12 +446,13 @@ def tip_text_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stop = text.stop_word_list(t.stop_words)
     rtips = text.restaurant_tips(t.tips, t.business)
-    scored_tokens = cut_lineage(text.score_tips(rtips, t.sentiment_words, keep_tokens=True))
-    scored = save("tip_sentiment_score", scored_tokens.drop("__tokens"))
+    with Scratch(spark, "tip_tokens") as scratch:
+        scored_tokens = scratch.keep(text.score_tips(rtips, t.sentiment_words, keep_tokens=True))
+        scored = save("tip_sentiment_score", scored_tokens.drop("__tokens"))
+        save("signed_top_words", text.signed_top_words(scored_tokens, stop))
     save("top_words", text.top_words(rtips, stop))
     save("smiley_counts", text.smiley_counts(rtips))
     save("extreme_tips", text.extreme_tips(scored))
-    save("signed_top_words", text.signed_top_words(scored_tokens, stop))
     yearly = save("yearly_business_sentiment", reviewers.yearly_business_sentiment(scored, t.business))
     top = save("top_sentiment_businesses_2016", reviewers.top_sentiment_businesses(yearly))
     bottom = save("bottom_sentiment_businesses_2016", reviewers.bottom_sentiment_businesses(yearly))

@@ -15,7 +15,7 @@ from forkcast.functions import parsing as P
 from forkcast.operators.splits import stratified_split as _stratified_split
 from forkcast.operators.stats import total_rows
 from forkcast.plans.flatten import HOURS_ENTRIES, flat_restaurants, with_hours_entries
-from forkcast.session import cut_lineage
+from forkcast.session import Scratch
 
 # Yes/no amenities: output column -> attribute key (nested keys as Parent.key).
 YES_NO_AMENITIES = {
@@ -207,7 +207,6 @@ def fit_forest(design: DataFrame, candidates=(7, 9, 11), folds: int = 5, repeats
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
-    train = cut_lineage(design.where(F.col("split") == "train").select("raw", "is_high"))
     n_features = len(FEATURES)
     rf = RandomForestClassifier(featuresCol="raw", labelCol="is_high", impurity="gini",
                                 minInstancesPerNode=min_leaf, seed=seed)
@@ -215,40 +214,43 @@ def fit_forest(design: DataFrame, candidates=(7, 9, 11), folds: int = 5, repeats
     grid = ParamGridBuilder().addGrid(rf.featureSubsetStrategy, strategies).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="is_high", metricName="accuracy")
     totals = [0.0] * len(grid)
-    for r in range(repeats):
-        cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                            numFolds=folds, seed=seed + r, parallelism=parallelism)
-        fitted = cv.fit(train)
-        totals = [t + m for t, m in zip(totals, fitted.avgMetrics)]
-    best = max(range(len(grid)), key=lambda i: (totals[i], -i))
-    chosen = candidates[best]
-    model = rf.copy(grid[best]).fit(train)
-    return model, chosen
-
-
-def predictions(design: DataFrame, forest_kwargs: dict | None = None) -> DataFrame:
-    """Predictions of both models for train and validation rows:
+    with Scratch(design.sparkSession, "forest_training") as scratch:
+        train = scratch.keep(design.where(F.col("split") == "train").select("raw", "is_high"))
+        for r in range(repeats):
+            cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
+                                numFolds=folds, seed=seed + r, parallelism=parallelism)
+            fitted = cv.fit(train)
+            totals = [t + m for t, m in zip(totals, fitted.avgMetrics)]
+        best = max(range(len(grid)), key=lambda i: (totals[i], -i))
+        return rf.copy(grid[best]).fit(train), candidates[best]
+
+
+def logistic_predictions(design: DataFrame) -> DataFrame:
+    """The logistic model's predictions for train and validation rows:
     business_id, model, split, label, predicted, p_high, chosen_features."""
     logit, _ = fit_logistic(design)
-    lp = logit.transform(design).select(
+    return logit.transform(design).select(
         "business_id", F.lit("logistic").alias("model"), "split", "label",
         F.when(F.col("p_low") >= 0.5, "low").otherwise("high").alias("predicted"),
         (F.lit(1.0) - F.col("p_low")).alias("p_high"), F.lit(None).cast("int").alias("chosen_features"))
-    forest, chosen = fit_forest(design, **(forest_kwargs or {}))
+
+
+def forest_predictions(design: DataFrame, **tuning) -> DataFrame:
+    """The forest's predictions, in the columns of ``logistic_predictions``."""
     from pyspark.ml.functions import vector_to_array
 
-    fp = forest.transform(design).select(
+    forest, chosen = fit_forest(design, **tuning)
+    return forest.transform(design).select(
         "business_id", F.lit("forest").alias("model"), "split", "label",
         F.when(F.col("prediction") == 1.0, "high").otherwise("low").alias("predicted"),
         # A training set with one class yields a one-element probability.
         F.coalesce(F.get(vector_to_array("probability"), 1), F.col("prediction")).alias("p_high"),
         F.lit(chosen).cast("int").alias("chosen_features"))
-    return lp.unionByName(fp)
 
 
-def forest_predictions(preds: DataFrame) -> DataFrame:
-    return preds.where(F.col("model") == "forest").select(
-        "business_id", "split", "label", "predicted", "chosen_features")
+def predictions(design: DataFrame, **tuning) -> DataFrame:
+    """Predictions of both models."""
+    return logistic_predictions(design).unionByName(forest_predictions(design, **tuning))
 
 
 def confusion_counts(preds: DataFrame) -> DataFrame:

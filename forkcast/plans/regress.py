@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forkcast.operators.splits import hash_split
 from forkcast.plans.flatten import CATEGORY_COLUMNS, LISTED_CATEGORIES
-from forkcast.session import cut_lineage
+from forkcast.session import Scratch
 
 # The 24 cuisine predictors: the listed categories except Bars, Diners, Food
 # and Nightlife.
@@ -56,16 +56,17 @@ def _ols_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                        *[F.col(c).cast("double").alias(c) for c in OLS_NUMERIC]).dropna()
 
 
-def fit_ols(train_rows: DataFrame):
+def fit_ols(train_rows: DataFrame, scratch: Scratch):
     """OLS with intercept over the train rows: cuisine flags, quintiles, price
     indicators and their product with gdp_quintile.  Terms without variation
     on the train rows are sliced out before the fit (reported as null).
-    Returns (design model, regression model, used indices, term names)."""
+    Returns (design model, regression model, used indices, term names).  The
+    model's summary reads the rows again, so ``scratch`` has to be open then."""
     from pyspark.ml.feature import VectorSlicer
     from pyspark.ml.regression import LinearRegression
     from pyspark.ml.stat import Summarizer
 
-    rows = cut_lineage(_ols_rows(train_rows))
+    rows = scratch.keep(_ols_rows(train_rows))
     design_model = _design_pipeline(OLS_NUMERIC).fit(rows)
     levels = design_model.stages[0].labels            # descending; the last is the reference
     kept = levels[:-1]
@@ -80,18 +81,18 @@ def fit_ols(train_rows: DataFrame):
     return design_model, lr.fit(sliced), used, names
 
 
-def ols_predict(design_model, model, used: list[int], rows: DataFrame) -> DataFrame:
+def ols_predict(design_model, model, used: list[int], rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Predictions for ``rows`` (keeping a ``split`` column when present)."""
     from pyspark.ml.feature import VectorSlicer
     keep = ("split",) if "split" in rows.columns else ()
-    design = design_model.transform(cut_lineage(_ols_rows(rows, keep)))
+    design = design_model.transform(scratch.keep(_ols_rows(rows, keep)))
     sliced = VectorSlicer(inputCol="__all", outputCol="features", indices=used).transform(design)
     return model.transform(sliced)
 
 
-def ols_coefficients(train_rows: DataFrame) -> DataFrame:
+def ols_coefficients(train_rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Tidy table: term, estimate, std_error, t_value, p_value."""
-    _, model, used, names = fit_ols(train_rows)
+    _, model, used, names = fit_ols(train_rows, scratch)
     s = model.summary
     k = len(used)
     try:
@@ -117,7 +118,7 @@ def forest_features(rows: DataFrame) -> tuple[DataFrame, list[str]]:
     return kept, names
 
 
-def fit_forest(train_rows: DataFrame, seed: int = 1234):
+def fit_forest(train_rows: DataFrame, scratch: Scratch, seed: int = 1234):
     """Regression forest (default size) with price_range as a categorical
     feature.  Returns (pipeline model, feature names)."""
     from pyspark.ml import Pipeline
@@ -125,7 +126,7 @@ def fit_forest(train_rows: DataFrame, seed: int = 1234):
     from pyspark.ml.regression import RandomForestRegressor
 
     kept, names = forest_features(train_rows)
-    kept = cut_lineage(kept)
+    kept = scratch.keep(kept)
     inputs = [n if n != "price_range" else "price_range_idx" for n in names]
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="price_range", outputCol="price_range_idx", handleInvalid="keep"),
@@ -135,23 +136,23 @@ def fit_forest(train_rows: DataFrame, seed: int = 1234):
     return pipe.fit(kept), names
 
 
-def forest_importances(train_rows: DataFrame, seed: int = 1234) -> DataFrame:
-    model, names = fit_forest(train_rows, seed)
+def forest_importances(train_rows: DataFrame, scratch: Scratch, seed: int = 1234) -> DataFrame:
+    model, names = fit_forest(train_rows, scratch, seed)
     imp = model.stages[-1].featureImportances.toArray()
     rows = [(n, float(v)) for n, v in zip(names, imp)]
     return train_rows.sparkSession.createDataFrame(rows, "feature string, importance double")
 
 
-def error_table(features: DataFrame, split: DataFrame, seed: int = 1234) -> DataFrame:
+def error_table(features: DataFrame, split: DataFrame, scratch: Scratch, seed: int = 1234) -> DataFrame:
     """n, MSE and RMSE of both models on train and test rows."""
-    rows = cut_lineage(features.join(split, on="business_id"))
+    rows = scratch.keep(features.join(split, on="business_id"))
     train = rows.where(F.col("split") == "train")
-    design_model, ols, used, _ = fit_ols(train)
-    lin = ols_predict(design_model, ols, used, rows).select(
+    design_model, ols, used, _ = fit_ols(train, scratch)
+    lin = ols_predict(design_model, ols, used, rows, scratch).select(
         F.lit("Linear").alias("model"), "split", "stars", "prediction")
-    forest, _ = fit_forest(train, seed)
+    forest, _ = fit_forest(train, scratch, seed)
     kept, _ = forest_features(rows)
-    rf = forest.transform(cut_lineage(kept.join(split, on="business_id"))).select(
+    rf = forest.transform(scratch.keep(kept.join(split, on="business_id"))).select(
         F.lit("Random Forest").alias("model"), "split", "stars", "prediction")
     both = lin.unionByName(rf).where(F.col("prediction").isNotNull())
     err = both.groupBy("model", F.initcap("split").alias("data")).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forkcast.plans.flatten import flat_restaurants
 from forkcast.plans.regress import CUISINES
-from forkcast.session import cut_lineage
+from forkcast.session import Scratch
 
 ATTEMPTS = 20
 
@@ -28,20 +28,21 @@ def restaurant_segments(business: DataFrame, k: int = 6, seed: int = 11) -> Data
     rows = flat_restaurants(business).select(
         "business_id", F.coalesce("state", F.lit("")).alias("state"), F.coalesce(F.col("stars").cast("string"), F.lit("")).alias("stars"),
         *(F.array_contains("categories", c).cast("double").alias(n) for n, c in CUISINES.items()))
-    # In a fixed order, so that the fit draws the same first centres on every run.
     counted = rows.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("restaurants"))
-    different = cut_lineage(counted.repartitionByRange(*features).sortWithinPartitions(*features), "segments")
-    n = min(k, different.count())
-    if n < 2:
-        return rows.select("business_id", F.lit(0).alias("segment"))
-    design = Pipeline(stages=[
-        StringIndexer(inputCols=["state", "stars"], outputCols=["state_index", "stars_index"], stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["state_index", "stars_index"], outputCols=["state_flags", "stars_flags"], dropLast=False),
-        VectorAssembler(inputCols=["state_flags", "stars_flags", *CUISINES], outputCol="features"),
-    ]).fit(different)
-    points = cut_lineage(design.transform(different).select("features", "restaurants"), "segments")
-    for attempt in range(ATTEMPTS):
-        model = KMeans(k=n, seed=seed + attempt, weightCol="restaurants", maxIter=500, tol=0.0, predictionCol="segment").fit(points)
-        if model.transform(points).select("segment").distinct().count() == n:
-            return model.transform(design.transform(rows)).select("business_id", "segment")
+    with Scratch(business.sparkSession, "segments") as scratch:
+        # In a fixed order, so that the fit draws the same first centres on every run.
+        different = scratch.keep(counted.repartitionByRange(*features).sortWithinPartitions(*features))
+        n = min(k, different.count())
+        if n < 2:
+            return rows.select("business_id", F.lit(0).alias("segment"))
+        design = Pipeline(stages=[
+            StringIndexer(inputCols=["state", "stars"], outputCols=["state_index", "stars_index"], stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=["state_index", "stars_index"], outputCols=["state_flags", "stars_flags"], dropLast=False),
+            VectorAssembler(inputCols=["state_flags", "stars_flags", *CUISINES], outputCol="features"),
+        ]).fit(different)
+        points = scratch.keep(design.transform(different).select("features", "restaurants"))
+        for attempt in range(ATTEMPTS):
+            model = KMeans(k=n, seed=seed + attempt, weightCol="restaurants", maxIter=500, tol=0.0, predictionCol="segment").fit(points)
+            if model.transform(points).select("segment").distinct().count() == n:
+                return model.transform(design.transform(rows)).select("business_id", "segment")
     raise RuntimeError(f"no grouping into {n} segments found in {ATTEMPTS} attempts")

@@ -7,11 +7,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from forkcast import jobs
 from forkcast.plans import classify, regress
-from forkcast.session import cut_lineage
+from forkcast.session import Scratch
 
 
 def _lstsq(y, cols):
@@ -33,17 +34,23 @@ def test_grade_rating_ols_matches_lstsq(spark, sf001):
                        rtol=1e-6, atol=1e-9)
 
 
-def test_star_ols_matches_lstsq_on_design(spark, sf001):
-    train = jobs._regression_train(spark, sf001)
-    design_model, model, used, names = regress.fit_ols(train)
-    rows = cut_lineage(regress._ols_rows(train))
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark, "test") as scratch:
+        yield scratch
+
+
+def test_star_ols_matches_lstsq_on_design(spark, sf001, scratch):
+    train = jobs._regression_train(spark, sf001, scratch)
+    design_model, model, used, names = regress.fit_ols(train, scratch)
+    rows = scratch.keep(regress._ols_rows(train))
     design = design_model.transform(rows).select("__all", "stars").collect()
     X = np.array([r["__all"].toArray() for r in design])[:, used]
     y = np.array([r.stars for r in design])
     b = _lstsq(y, X.T)
     assert math.isclose(model.intercept, b[0], rel_tol=1e-6, abs_tol=1e-8)
     assert np.allclose(model.coefficients.toArray(), b[1:], rtol=1e-5, atol=1e-8)
-    table = {r.term: r.estimate for r in regress.ols_coefficients(train).collect()}
+    table = {r.term: r.estimate for r in regress.ols_coefficients(train, scratch).collect()}
     for j, i in enumerate(used):
         assert math.isclose(table[names[i]], b[j + 1], rel_tol=1e-5, abs_tol=1e-8)
 
@@ -79,7 +86,7 @@ def test_logistic_matches_newton(spark):
 
 def test_classifier_tables_agree(spark, sf001):
     design = classify._design(jobs.classification_features(spark, sf001), jobs.stratified_split(spark, sf001))
-    preds = classify.predictions(design, {"repeats": 1, "folds": 2}).cache()
+    preds = classify.predictions(design, repeats=1, folds=2).cache()
     rows = design.count()
     conf = classify.confusion_counts(preds).collect()
     for model in ("logistic", "forest"):
@@ -101,17 +108,17 @@ def test_stratified_split_counts(spark, sf001):
         assert counts.get((label, "train"), 0) == math.ceil(0.7 * total)
 
 
-def test_error_table_matches_direct_errors(spark, sf001):
-    features = cut_lineage(jobs.regression_features(spark, sf001))
+def test_error_table_matches_direct_errors(spark, sf001, scratch):
+    features = scratch.keep(jobs.regression_features(spark, sf001))
     split = regress.regression_split(features)
-    got = {(r.model, r.data): r for r in regress.error_table(features, split).collect()}
+    got = {(r.model, r.data): r for r in regress.error_table(features, split, scratch).collect()}
     assert set(got) == {(m, d) for m in ("Linear", "Random Forest") for d in ("Train", "Test")}
     rows = features.join(split, on="business_id")
     train = rows.where("split = 'train'")
-    design_model, ols, used, _ = regress.fit_ols(train)
+    design_model, ols, used, _ = regress.fit_ols(train, scratch)
     for data in ("Train", "Test"):
         part = rows.where(F.col("split") == data.lower())
-        d = regress.ols_predict(design_model, ols, used, part).select("stars", "prediction").toPandas()
+        d = regress.ols_predict(design_model, ols, used, part, scratch).select("stars", "prediction").toPandas()
         r = got["Linear", data]
         assert r.n == len(d) and math.isclose(r.mse, ((d.stars - d.prediction) ** 2).mean(), rel_tol=1e-6)
     for r in got.values():
