@@ -14,7 +14,7 @@ from forkcast.llm.line_dedup import without_repeated_lines
 from forkcast.llm.mixing import mixed_documents
 from forkcast.llm.quality import good_documents
 from forkcast.llm.simhash import one_of_each_group
-from forkcast.session import cut_lineage
+from forkcast.session import Scratch, checkpointed
 
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the raw documents."""
+    """Apply all stages to the raw documents.  The tables in between are deleted."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, data_dir), name)
-    return docs
+    with Scratch(spark, "corpus") as scratch:
+        for _, stage in STAGES:
+            docs = scratch.keep(stage(spark, docs, data_dir))
+        return checkpointed(docs)
