@@ -9,7 +9,9 @@ mix ends where the total number of words is reached.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from math import isqrt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -63,8 +65,7 @@ def _sum_before(rows: DataFrame, scratch: Scratch, keys: list[str], order: list[
             .drop("slice", "within", "offset", *offsets.columns))
 
 
-def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2,
-        slice_rows: int = 5_000) -> DataFrame:
+def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2) -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and
     ``copies`` (how often the mix takes the document) for each row of ``documents``.
 
@@ -79,7 +80,9 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         sizes = scratch.keep(documents.select("doc_id", "source", words.alias("size"))
                              .withColumn("turn", F.xxhash64(F.lit("turn"), "doc_id", "size")))
         targets = scratch.keep(source_targets(sizes, weights, share, repeats))
-        n_slices = sizes.count() // slice_rows + 1
+        # As many slices as a slice has rows: neither the sums of the slices nor
+        # the rows of one slice, each in one task, grow faster than the root of all rows.
+        n_slices = isqrt(sizes.count()) + 1
         # The shuffled order of a source is that of a hash, cut into slices of even width.
         sliced = sizes.withColumn("slice", F.floor((F.col("turn") / 2.0**64 + 0.5) * n_slices).cast("long"))
         sent = _sum_before(sliced, scratch, ["source"], ["turn", "doc_id"], "size", "sent")

@@ -89,7 +89,7 @@ def test_near_duplicates_are_all_linked(spark):
 def test_sources_reach_their_targets(spark):
     sources = [["b", "a", None, "a", "a"][i % 5] for i in range(600)]
     texts = [None if i % 50 == 0 else prose(i, 1 + i % 40) for i in range(600)]
-    rows = mixing.mix(table(spark, texts, sources), slice_rows=50).collect()
+    rows = mixing.mix(table(spark, texts, sources)).collect()
     assert len(rows) == 600
     sizes, targets, taken = defaultdict(int), {}, defaultdict(int)
     for r in rows:
@@ -103,7 +103,7 @@ def test_sources_reach_their_targets(spark):
     rest = total - targets[None]
     assert targets["a"] == pytest.approx(min(2 * sizes["a"], rest * 3 / 4)) and targets["b"] == pytest.approx(min(2 * sizes["b"], rest - targets["a"]))
     assert all(abs(taken[s] - targets[s]) <= 80 for s in targets)
-    assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix(table(spark, texts, sources).repartition(5), slice_rows=50).collect()))
+    assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix(table(spark, texts, sources).repartition(5)).collect()))
 
 
 # ----------------------------------------------------------- decontamination
