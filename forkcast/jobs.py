@@ -107,7 +107,6 @@ def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.restaurant_segments(Tables(spark, data_dir).business)
 
 
-
 def star_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.star_count(Tables(spark, data_dir).business)
 
@@ -181,12 +180,15 @@ def smiley_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.extreme_tips(tip_sentiment_score(spark, data_dir))
+    # Both ends of the ranking read the scored tips: written once.
+    with Scratch(spark, "scored_tips") as scratch:
+        return checkpointed(text.extreme_tips(scratch.keep(tip_sentiment_score(spark, data_dir))))
 
 
 def signed_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = text.stop_word_list(Tables(spark, data_dir).stop_words)
-    return text.signed_top_words(_scored_with_tokens(spark, data_dir), stop)
+    with Scratch(spark, "tip_tokens") as scratch:
+        return checkpointed(text.signed_top_words(scratch.keep(_scored_with_tokens(spark, data_dir)), stop))
 
 
 # ---------------------------------------------------------------- reviewers
@@ -197,11 +199,13 @@ def yearly_business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sentiment_businesses_2016(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviewers.top_sentiment_businesses(yearly_business_sentiment(spark, data_dir))
+    with Scratch(spark, "yearly_sentiment") as scratch:
+        return checkpointed(reviewers.top_sentiment_businesses(scratch.keep(yearly_business_sentiment(spark, data_dir))))
 
 
 def bottom_sentiment_businesses_2016(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviewers.bottom_sentiment_businesses(yearly_business_sentiment(spark, data_dir))
+    with Scratch(spark, "yearly_sentiment") as scratch:
+        return checkpointed(reviewers.bottom_sentiment_businesses(scratch.keep(yearly_business_sentiment(spark, data_dir))))
 
 
 def leader_sentiment_history(spark: SparkSession, data_dir: str) -> DataFrame:
