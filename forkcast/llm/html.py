@@ -3,13 +3,14 @@
 Markup is stripped so that each block of the page is a line.  Text lengths are
 summed over a sliding window of lines; the main text begins where the sums
 surge and ends where they dive to nothing.  Elements that are no article text
-by their name or class leave empty lines, so no window reaches across them.
+by their tag or class leave empty lines, so no window reaches across them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -24,7 +25,7 @@ TOKEN = re.compile(
     r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-z][^>]*(?:>|\Z)", re.S | re.I)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements within a line of text.
@@ -34,15 +35,50 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that hold no article text.
 OTHER = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "audio", "video", "canvas"}
-# Parts of class names, ids and roles that mark such elements.
-OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner",
-               "cookie", "cookies", "consent", "gdpr", "notice", "notices", "alert", "popup", "modal", "overlay", "sidebar", "menu", "nav",
-               "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "replies", "share", "sharing",
-               "social", "related", "recommended", "newsletter", "subscribe", "subscription", "signup", "login", "search", "complementary",
-               "contentinfo", "dialog", "pagination", "pager", "widget", "toolbar"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Classes, ids and roles that mark such elements.  Elements within a line are
+# marked by the first set only: a "comment" there is one in program code.
+ADS = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "sponsor", "sponsored", "promo", "promotion", "share", "sharing"}
+OTHER_NAMES = ADS | {
+    "banner", "cookie", "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal", "overlay", "sidebar", "nav", "navbar", "navigation",
+    "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "replies", "social", "related", "recommended", "newsletter",
+    "subscribe", "subscription", "signup", "login", "search", "complementary", "contentinfo", "dialog", "pagination", "pager", "widget", "toolbar"}
+# Words that may stand before and after them in a longer name, as in "site-footer" and "ad-slot".
+BEFORE = {"site", "page", "main", "top", "global"}
+AFTER = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "icons", "inner", "item", "items", "link", "links", "list",
+         "menu", "panel", "posts", "section", "slot", "stories", "thread", "unit", "wrap", "wrapper"}
+# Ids within articles and of sections are mostly made from titles; these aren't.
+SURE_IDS = {"comments", "disqus_thread"}
+INLINE_MARKS, ARTICLE_MARKS, PAGE_MARKS = frozenset(ADS), frozenset(OTHER_NAMES), frozenset(OTHER_NAMES | {"header"})
 MAIN = {"article", "main"}
 
 
+@lru_cache(maxsize=10_000)
+def _marks(name: str, marks: frozenset[str]) -> bool:
+    """Whether a class, id or role says as a whole that an element is one of ``marks``."""
+    parts = [part.lower() for part in NAME_PARTS.findall(name)]
+    if len(parts) > 1 and parts[0] in BEFORE:
+        del parts[0]
+    return bool(parts) and parts[0] in marks and all(part in AFTER or part in marks for part in parts)
+
+
+def _is_other(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element holds no article text."""
+    if name in OTHER or name == "header" and not in_article:
+        return True
+    if name in VOID or name in HEADINGS or name in {"html", "body"} or "=" not in attributes:
+        return False
+    marks = INLINE_MARKS if name in INLINE else ARTICLE_MARKS if in_article else PAGE_MARKS
+    for m in NAMES.finditer(attributes):
+        value = m[2] or m[3] or m[4] or ""
+        if m[1].lower() != "id":
+            if any(_marks(token, marks) for token in value.split()):
+                return True
+        elif name not in INLINE and (value in SURE_IDS or not in_article and name != "section" and _marks(value, marks)):
+            return True
+    return False
+
+
 def _lines(page: str) -> tuple[list[str], list[bool], list[int]]:
     """The page's lines, whether each lies in an article element, and the length of its link texts."""
     lines, inside, linked = [], [], []
@@ -95,15 +131,14 @@ def _lines(page: str) -> tuple[list[str], list[bool], list[int]]:
                 gap()
                 main -= 1
             continue
-        names = {part.lower() for m in NAMES.finditer(rest) for part in NAME_PARTS.findall(m[1] or m[2] or m[3] or "")} if "=" in rest else set()
-        if name not in VOID and name not in {"html", "body"} and (name in OTHER or names & OTHER_NAMES or not main and (name == "header" or "header" in names)):
+        if _is_other(name, rest, main > 0):
             gap()
             skipping, depth = name, 1
         elif name not in INLINE:
             end_line()
-            if name in MAIN or main == 0 and "main" in names and name != "body":
+            if name in MAIN:
                 gap()
-                main += name in MAIN
+                main += 1
     if not skipping:
         words.append(page[at:])
     end_line()

@@ -201,6 +201,14 @@ def test_page_text():
     assert [html.main_text(x) for x in (None, "", "<p>", "<nav>only", "a < b")] == ["", "", "", "", "a < b"]
 
 
+def test_names_made_from_titles_drop_no_text():
+    kept = ['<h2 id="search-and-rescue">A</h2>', '<h2 id="comments">B</h2>', '<section id="related-work"><p>C</p></section>', '<div id="menu">D</div>',
+            '<section class="social-effects">E</section>', '<p><span id="ad">F</span></p>', '<pre><span class="comment">G</span></pre>']
+    other = '<div class="ad-slot">x</div><div class="wide sidebar">x</div><ul role="navigation"><li>x</ul><div class="comments">x</div>'
+    for tag in ("article", "div"):
+        assert html.main_text(f"<{tag}>{other.join(kept)}</{tag}>").split("\n") == list("ABCDEFG")
+
+
 # --------------------------------------------------------------------- top k
 
 def test_top_products_equal_brute_force(spark):
