@@ -9,6 +9,7 @@ by their tag or class leave empty lines, so no window reaches across them.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -49,10 +50,58 @@ AFTER = {"area", "bar", "block", "box", "button", "buttons", "container", "form"
          "menu", "panel", "posts", "section", "slot", "stories", "thread", "unit", "wrap", "wrapper"}
 # Ids within articles and of sections are mostly made from titles; these aren't.
 SURE_IDS = {"comments", "disqus_thread"}
+# Elements whose start tag ends an open paragraph.
+BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+          "figure", "footer", "form", "header", "hgroup", "hr", "li", "listing", "main", "menu", "nav", "ol", "p", "pre", "search", "section",
+          "summary", "table", "ul"} | HEADINGS
+# Elements that end others whose end tag is left out, up to the nearest element around them.
+LISTS, TERMS, TABLES, CELLS = ("ul", "ol", "menu", "dir"), ("dl",), ("table",), ("td", "th")
+ENDS = {"li": (("li",), LISTS), **dict.fromkeys(("dt", "dd"), (("dt", "dd"), TERMS)), **dict.fromkeys(CELLS, (CELLS, TABLES)),
+        "tr": (("tr", *CELLS), TABLES), **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", "tr", *CELLS), TABLES))}
 INLINE_MARKS, ARTICLE_MARKS, PAGE_MARKS = frozenset(ADS), frozenset(OTHER_NAMES), frozenset(OTHER_NAMES | {"header"})
 MAIN = {"article", "main"}
 
 
+class OpenElements:
+    """The elements open at a place of the page, with the rules for end tags that are left out."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def last(self, *names: str) -> int:
+        """The place of the innermost open element of these names, or -1."""
+        place = -1
+        for name in names:
+            if (places := self.places.get(name)) and places[-1] > place:
+                place = places[-1]
+        return place
+
+    def _cut(self, place: int) -> None:
+        while len(self.names) > place:
+            self.places[self.names.pop()].pop()
+
+    def make_way(self, name: str) -> None:
+        """End the elements that the start tag of ``name`` ends."""
+        if name in BLOCKS and (paragraph := self.last("p")) >= 0 and paragraph > self.last("button", "object", "caption", *CELLS):
+            self._cut(paragraph)
+        if name in ENDS:
+            ended, around = ENDS[name]
+            floor = self.last(*around, *MAIN)
+            self._cut(min((place for other in ended if (place := self.last(other)) > floor), default=len(self.names)))
+
+    def start(self, name: str) -> None:
+        self.places[name].append(len(self.names))
+        self.names.append(name)
+
+    def end(self, name: str) -> None:
+        """End the innermost element of a name and all within it.  A stray end
+        tag ends nothing around an article, a list or a table that it stands in."""
+        around = () if name in MAIN else (*MAIN, *(ENDS[name][1] if name in ENDS else ()))
+        if (place := self.last(name)) >= 0 and place > self.last(*around):
+            self._cut(place)
+
+
 @lru_cache(maxsize=10_000)
 def _marks(name: str, marks: frozenset[str]) -> bool:
     """Whether a class, id or role says as a whole that an element is one of ``marks``."""
@@ -83,7 +132,10 @@ def _lines(page: str) -> tuple[list[str], list[bool], list[int]]:
     """The page's lines, whether each lies in an article element, and the length of its link texts."""
     lines, inside, linked = [], [], []
     words: list[str] = []
-    skipping, depth, main, link, link_chars, at = "", 0, 0, False, 0, 0
+    opened = OpenElements()
+    # The place of the skipped element among the open ones, if any.
+    skipped: int | None = None
+    main, link, link_chars, at = 0, False, 0, 0
 
     def end_line() -> None:
         nonlocal link_chars
@@ -102,44 +154,45 @@ def _lines(page: str) -> tuple[list[str], list[bool], list[int]]:
         linked.extend([0] * WINDOW)
 
     for token in TOKEN.finditer(page):
-        if not skipping and token.start() > at:
+        if skipped is None and token.start() > at:
             words.append(page[at:token.start()])
             link_chars += (token.start() - at) * link
         at = token.end()
         closing, name, rest = token[2], (token[3] or "").lower(), token[4]
         if not name:
             continue
-        if skipping:
-            if name == skipping:
-                depth += -1 if closing else 1
-            if depth == 0 or name in MAIN and not closing and not main:
-                skipping = ""
-            if skipping or name not in MAIN or closing:
-                continue
-        if name in INLINE:
+        inline = name in INLINE
+        if name == "a" or not inline:
+            link = name == "a" and not closing and skipped is None
+        if not inline:
+            end_line()
+        elif skipped is None:
             if name == "br":
                 words.append(" ")
-            elif name == "a":
-                link = not closing
-            if closing or name in VOID or "=" not in rest:
+            if closing or "=" not in rest:
                 continue
-        else:
-            link = False
         if closing:
-            end_line()
-            if name in MAIN and main:
-                gap()
-                main -= 1
-            continue
-        if _is_other(name, rest, main > 0):
+            opened.end(name)
+        else:
+            opened.make_way(name)
+            if name in MAIN and not main:
+                skipped = None
+        if skipped is not None and len(opened.names) <= skipped:
+            skipped = None
+        if (now := opened.last(*MAIN) + 1) != main:
             gap()
-            skipping, depth = name, 1
-        elif name not in INLINE:
-            end_line()
-            if name in MAIN:
-                gap()
-                main += 1
-    if not skipping:
+            main = now
+        if not closing and name not in VOID:
+            if skipped is None and _is_other(name, rest, main > 0):
+                if not inline:
+                    gap()
+                skipped = len(opened.names)
+            if skipped is not None or not inline:
+                opened.start(name)
+                if name in MAIN:
+                    gap()
+                    main = len(opened.names)
+    if skipped is None:
         words.append(page[at:])
     end_line()
     return lines, inside, linked

@@ -209,6 +209,20 @@ def test_names_made_from_titles_drop_no_text():
         assert html.main_text(f"<{tag}>{other.join(kept)}</{tag}>").split("\n") == list("ABCDEFG")
 
 
+@pytest.mark.parametrize("page", [
+    '<article><p class="notice">x<p>A</p><p>B</p></article>',
+    '<div><ul><li class="nav-item">x<li>A</ul><p>B</p></div>',
+    '<div><ul><li>A<li class="nav-item">x</ul><p>B</p></div>',
+    '<article><section><div class="ad">x<div>x</section><p>A<p>B</article>',
+    '<article><p>A<span class="ad">x<b>x</p><p>B</article>',
+    '<article><p>A<span class="ad">x</p>B</article>',
+    '<article><table><tr><td class="ad">x<tr><td>A</table></div>B</article>',
+    '<article><ul><li class="ad">x<ul><li>x<li>x</ul>x<li>A</ul>B</article>',
+])
+def test_skipped_elements_end_without_their_end_tags(page):
+    assert html.main_text(page) == "A\nB"
+
+
 # --------------------------------------------------------------------- top k
 
 def test_top_products_equal_brute_force(spark):
