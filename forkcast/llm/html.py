@@ -2,8 +2,10 @@
 
 Markup is stripped so that each block of the page is a line.  Text lengths are
 summed over a sliding window of lines; the main text begins where the sums
-surge and ends where they dive to nothing.  Elements that are no article text
-by their tag or class leave empty lines, so no window reaches across them.
+surge first and ends where they dive to nothing for good.  Elements that are no
+article text by their tag or class are left out before, and so leave no dive.
+An article element marks the text by itself: there windows could only lose
+short lines at its ends.
 """
 
 from __future__ import annotations
@@ -135,28 +137,26 @@ def _lines(page: str) -> tuple[list[str], list[bool], list[int]]:
     opened = OpenElements()
     # The place of the skipped element among the open ones, if any.
     skipped: int | None = None
-    main, link, link_chars, at = 0, False, 0, 0
+    link_words: list[str] = []
+    main, link, at = 0, False, 0
+
+    def plain(pieces: list[str]) -> str:
+        text = " ".join(unescape("".join(pieces)).split())
+        pieces.clear()
+        return text
 
     def end_line() -> None:
-        nonlocal link_chars
-        text = " ".join(unescape("".join(words)).split())
+        text, link_text = plain(words), plain(link_words)
         if text:
             lines.append(text)
             inside.append(main > 0)
-            linked.append(link_chars)
-        words.clear()
-        link_chars = 0
-
-    def gap() -> None:
-        end_line()
-        lines.extend([""] * WINDOW)
-        inside.extend([main > 0] * WINDOW)
-        linked.extend([0] * WINDOW)
+            linked.append(len(link_text))
 
     for token in TOKEN.finditer(page):
         if skipped is None and token.start() > at:
             words.append(page[at:token.start()])
-            link_chars += (token.start() - at) * link
+            if link:
+                link_words.append(words[-1])
         at = token.end()
         closing, name, rest = token[2], (token[3] or "").lower(), token[4]
         if not name:
@@ -179,18 +179,13 @@ def _lines(page: str) -> tuple[list[str], list[bool], list[int]]:
                 skipped = None
         if skipped is not None and len(opened.names) <= skipped:
             skipped = None
-        if (now := opened.last(*MAIN) + 1) != main:
-            gap()
-            main = now
+        main = opened.last(*MAIN) + 1
         if not closing and name not in VOID:
             if skipped is None and _is_other(name, rest, main > 0):
-                if not inline:
-                    gap()
                 skipped = len(opened.names)
             if skipped is not None or not inline:
                 opened.start(name)
                 if name in MAIN:
-                    gap()
                     main = len(opened.names)
     if skipped is None:
         words.append(page[at:])
@@ -202,28 +197,17 @@ def main_text(page: str | None) -> str:
     """The article of a page, one line for each block; empty for null, empty or textless pages.
 
     In an article element, everything that is no other element counts.  On
-    other pages, stretches of lines count from surge to dive if they hold at
-    least a fifth of the text of the longest stretch and aren't mostly links.
+    other pages, all lines from the first surge to the last dive count that
+    aren't mostly links; without any surge, all such lines of the page.
     """
     lines, inside, linked = _lines(page or "")
-    if any(i and t for i, t in zip(inside, lines)):
-        return "\n".join(t for i, t in zip(inside, lines) if i and t)
-    lengths = [max(0, len(t) - n) for t, n in zip(lines, linked)]
+    if any(inside):
+        return "\n".join(t for i, t in zip(inside, lines) if i)
+    lengths = [len(t) if 2 * n < len(t) else 0 for t, n in zip(lines, linked)]
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
-    stretches, i = [], 0
-    while i < len(lines):
-        if sums[i] < SURGE or not lines[i]:
-            i += 1
-            continue
-        end = i
-        while end < len(lines) and sums[end] > 0:
-            end += 1
-        stretches.append((sum(lengths[i:end]), i, end))
-        i = end + 1
-    longest = max(stretches, default=(0,))[0]
-    if not stretches:
-        return "\n".join(t for t, n in zip(lines, linked) if t and 2 * n < len(t))
-    return "\n".join(t for n, a, b in stretches if 5 * n >= longest for t in lines[a:b] if t)
+    surge = next((i for i, n in enumerate(sums) if n >= SURGE), 0)
+    dive = next((i for i in range(len(sums), 0, -1) if sums[i - 1]), 0)
+    return "\n".join(t for t, n in zip(lines[surge:dive], lengths[surge:dive]) if n)
 
 
 def with_main_text(pages: DataFrame, name: str = "text") -> DataFrame:

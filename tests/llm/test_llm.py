@@ -223,6 +223,13 @@ def test_skipped_elements_end_without_their_end_tags(page):
     assert html.main_text(page) == "A\nB"
 
 
+@pytest.mark.parametrize("size", [10, 80, 200])
+def test_text_after_an_advert_stays(size):
+    texts = ["a" * 600, "b" * 600, "c" * size, "d" * size]
+    page = '<div class="ad">x</div><p><a href="/">More &amp; more &amp; more</a> x</p>'.join(f"<p>{t}</p>" for t in texts)
+    assert html.main_text(f"<ul><li><a href='/'>Home</a></ul><div>{page}</div>").split("\n") == texts
+
+
 # --------------------------------------------------------------------- top k
 
 def test_top_products_equal_brute_force(spark):
