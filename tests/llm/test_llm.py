@@ -188,6 +188,15 @@ def test_accounts_need_a_valid_checksum_and_weak_kinds_a_context(spark):
     assert {r.doc_id: r.s for r in got.collect()} == {0: "iban:5:32", 1: "", 2: "ssn:5:16", 3: ""}
 
 
+@pytest.mark.parametrize("after", ["", " Please pay", " BIC COBADEFF", " EUR 100", " 100 EUR", " A", ", then", "\nDE"])
+def test_accounts_end_at_the_length_of_their_country(spark, after):
+    # Numbers from public examples.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    got = pii.personal_data(table(spark, [f"To {n}{after}" for n in numbers])).select("row.doc_id", "spans").collect()
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s["rank"] == pii.KINDS.index("iban")] for r in got}
+    assert found == {i: [(3, 3 + len(n))] for i, n in enumerate(numbers)}
+
+
 # --------------------------------------------------------------------- pages
 
 def test_page_text():
