@@ -1,8 +1,8 @@
 """Finding personal data in texts.
 
 Regular expressions propose spans, checks confirm them (Luhn's for cards,
-mod 97 for bank accounts, ranges for addresses), and words just before a span
-raise its score.  Kinds whose pattern says enough by itself are always
+mod 97 for bank accounts, ranges for addresses), and words near a span raise its
+score; a list of numbers shares the words before it.  Kinds whose pattern says enough by itself are always
 reported; the others need such a word.
 """
 
@@ -39,6 +39,8 @@ CONTEXT = {"email": "mail|contact|write", "ip": r"\bip\b|address|host|server", "
            "iban": "iban|account|bank|konto", "ssn": r"ssn|social security|tax id|\bsin\b", "local_phone": r"phone|call|\btel|mobile|fax|cell"}
 SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "ssn": 0.3, "local_phone": 0.3}
 CONTEXT_SCORE, REPORTED, NEAR = 0.3, 0.5, 40
+# What stands between the numbers of a list: marks, item numbers, "and", "or" and names.
+LISTED = r"^(?:[\s,;:/|&•*·()\[\]-]++|[0-9]{1,4}[.)]|(?:and|or)\b|\p{Lu}[\p{L}']*+\.?){1,12}+$"
 
 SPAN = "struct<start:int,rank:int,end:int,score:double>"
 
@@ -77,18 +79,20 @@ def _found(kind: str) -> Column:
 
 
 def _spans(kind: str) -> Column:
-    """The confirmed spans of a kind with their scores, from its column of matches."""
-    start = F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")
+    """The confirmed spans of a kind with their scores, from its column of matches and the text."""
+    start = F.lit(0).alias("at"), F.lit(False).alias("labelled"), F.array().cast(f"array<{SPAN}>").alias("spans")
 
     def add(so_far: Column, piece: Column) -> Column:
         gap, match = piece.getField("gap"), piece.getField("match")
         begin = so_far.getField("at") + F.char_length(gap)
         end = begin + F.coalesce(F.char_length(match), F.lit(0))
-        near = F.lower(F.substring(gap, F.greatest(F.char_length(gap) - NEAR + 1, F.lit(1)), F.lit(NEAR)))
-        score = F.lit(SCORE[kind]) + F.when(near.rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
+        before = F.substring("text", F.greatest(begin - NEAR, F.lit(0)) + 1, F.least(begin, F.lit(NEAR)))
+        after = F.substring("text", end + 1, F.lit(NEAR))
+        labelled = match.isNotNull() & (F.lower(before).rlike(CONTEXT[kind]) | (so_far.getField("labelled") & gap.rlike(LISTED)))
+        score = F.lit(SCORE[kind]) + F.when(labelled | F.lower(after).rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
         good = match.isNotNull() & confirmed(kind, match)
-        return F.struct(end.alias("at"), F.when(good, F.concat(so_far.getField("spans"), F.array(span.cast(SPAN)))).otherwise(so_far.getField("spans")).alias("spans"))
+        return F.struct(end.alias("at"), labelled.alias("labelled"), F.when(good, F.concat(so_far.getField("spans"), F.array(span.cast(SPAN)))).otherwise(so_far.getField("spans")).alias("spans"))
 
     found = F.aggregate(F.col(f"found_{kind}"), F.struct(*start), add, lambda end: end.getField("spans"))
     return F.coalesce(found, F.array().cast(f"array<{SPAN}>"))
@@ -103,7 +107,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
     ``REPORTED`` and overlap none of ``base``.  A null text has no spans.
     """
     rows = documents.select(F.struct("*").alias("row"), "text")
-    found = rows.select("row", *(_found(kind).alias(f"found_{kind}") for kind in KINDS))
+    found = rows.select("row", "text", *(_found(kind).alias(f"found_{kind}") for kind in KINDS))
     spans = found.select("row", *(_spans(kind).alias(kind) for kind in KINDS))
     both = spans.select("row", F.array_sort(F.concat(*BASE)).alias("base"), F.concat(*MORE).alias("more"))
     free = F.filter("more", lambda m: (m["score"] >= REPORTED) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))

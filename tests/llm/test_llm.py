@@ -197,6 +197,15 @@ def test_accounts_end_at_the_length_of_their_country(spark, after):
     assert found == {i: [(3, 3 + len(n))] for i, n in enumerate(numbers)}
 
 
+def test_context_stands_around_a_number_or_before_its_list(spark):
+    # Numbers made up for this test, but for public examples.
+    many = [f"219-09-{n}" for n in range(1000, 1030)]
+    texts = {"SSN: 078-05-1120, 219-09-9999": 2, "212-555-0100 (phone)": 1, "SSN: " + ", ".join(many): 30, "SSN\n" + "\n".join(f"{i}. Ann Lee {n}" for i, n in enumerate(many)): 30,
+             "parts " + ", ".join(many): 0, f"SSN: {many[0]}. The store has {'many ' * 9}parts, {many[1]}": 1, f"é😀 {many[0]} is an SSN": 1}
+    got = {r.row.text: len(r.spans) for r in pii.personal_data(table(spark, list(texts))).collect()}
+    assert got == texts
+
+
 # --------------------------------------------------------------------- pages
 
 def test_page_text():
