@@ -2,10 +2,11 @@
 
 The lines seen so far live in levelled runs: written tables of line hashes in
 hash order, each with the number of documents that hold the line and the one
-that keeps it.  A new batch of documents is matched against the runs and adds
-a run of its own; when a level has filled up, its runs merge into one run of
-the next level, so a line hash is rewritten only a logarithmic number of times
-however many batches arrive.
+that keeps it.  A new batch of documents adds a run of its own, without a look
+at the others; when a level has filled up, its runs merge into one run of the
+next level, so a line hash is rewritten only a logarithmic number of times
+however many batches arrive.  Counts and keepers of a line from several runs are
+brought together when these merge and when all runs are read at the end.
 """
 
 from __future__ import annotations
