@@ -104,9 +104,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = near_duplicates(documents, shingle_words).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """One row of each group of near-duplicates: that with the smallest id.
+
+    A row without an id stays only if no row of its group has one.  Of several
+    rows with the smallest id, or without any, one stays.
+    """
+    with Scratch(documents.sparkSession, "groups") as scratch:
+        # Written once, so that the numbers of the rows hold.
+        rows = scratch.keep(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")))
+        order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("hash"), "at")
+        found = near_duplicates(rows.select(order.alias("doc_id"), F.col("row.text").alias("text")), shingle_words)
+        first = found.where("doc_id.at = component_id.at").select("doc_id.at")
+        return checkpointed(rows.join(first, "at", "left_semi").select("row.*"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

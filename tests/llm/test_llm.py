@@ -84,6 +84,13 @@ def test_near_duplicates_are_all_linked(spark):
     assert kept == set(group)
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (None, c), (5, c), (3, d), (7, None), (None, "")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(None, a), (None, b), (3, c), (3, d), (7, None)]))
+
+
 # -------------------------------------------------------------------- mixing
 
 def test_sources_reach_their_targets(spark):
