@@ -11,22 +11,26 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # How texts are split before BPE, with the letters, numbers and white space of Unicode to fill in.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+ASCII_SPLIT = SPLIT.format(L="A-Za-z", N="0-9", S=r"\t-\r ")
 RANKS = "byte_bpe_50k.tiktoken"
 BATCH_CHARS = 4_000_000
 REMEMBERED = 200_000
+PLACE_BITS = 40
+PLACES = (1 << PLACE_BITS) - 1
 
 
 def class_ranges(property_name: str) -> str:
@@ -105,7 +109,7 @@ class ByteBpe:
     """Encodes and decodes by the ids of a vocabulary that holds all single bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        self.ranks, self.split = ranks, re.compile(pattern).findall
+        self.ranks, self.words, self.ascii_words = ranks, re.compile(pattern).findall, re.compile(ASCII_SPLIT).findall
         tokens, keys = list(ranks), _keys(list(ranks))
         self.whole = PerfectHash(keys)
         # Token and id at the number that the perfect hash gives to the token.
@@ -116,24 +120,38 @@ class ByteBpe:
     def merged(self, word: bytes) -> list[int]:
         """The ids of one word.  Of all neighbours that make a token together,
         those with the lowest id are joined first, the leftmost of equal ones."""
-        ranks, n = self.ranks, len(word)
-        # Where the token that begins at a byte ends (0 if none begins there), and where the one before it begins.
+        rank_of, n = self.ranks.get, len(word)
+        # Where the token that begins at a byte ends, and where the one before it begins.
         end, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
+        # Rank and place of each token with the one after it, as one number; none where they don't join.
+        pair = [None if (rank := rank_of(word[i:i + 2])) is None else rank << PLACE_BITS | i for i in range(n - 1)] + [None]
+        heap = [p for p in pair if p is not None]
         heapify(heap)
         while heap:
-            _, start, stop = heappop(heap)
-            middle = end[start]
-            if not start < middle < stop or end[middle] != stop:
+            first = heappop(heap)
+            start = first & PLACES
+            if pair[start] != first:
                 continue  # one of the two has been joined to another token
-            end[start], end[middle] = stop, 0
+            middle = end[start]
+            stop = end[start] = end[middle]
+            end[middle] = pair[middle] = pair[start] = None
             if stop < n:
                 before[stop] = start
-                if (rank := ranks.get(word[start:end[stop]])) is not None:
-                    heappush(heap, (rank, start, end[stop]))
-            if start and (rank := ranks.get(word[before[start]:stop])) is not None:
-                heappush(heap, (rank, before[start], stop))
-        return [ranks[word[i:stop]] for i, stop in enumerate(end) if stop]
+                if (rank := rank_of(word[start:end[stop]])) is not None:
+                    pair[start] = rank << PLACE_BITS | start
+                    heappush(heap, pair[start])
+            if start:
+                left = before[start]
+                if (rank := rank_of(word[left:stop])) is None:
+                    pair[left] = None
+                else:
+                    pair[left] = rank << PLACE_BITS | left
+                    heappush(heap, pair[left])
+        ids, start = [], 0
+        while start < n:
+            ids.append(rank_of(word[start:end[start]]))
+            start = end[start]
+        return ids
 
     def word_ids(self, words: list[bytes]) -> list[list[int]]:
         """The ids of each word."""
@@ -152,16 +170,15 @@ class ByteBpe:
             found.append(ids)
         return found
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The token ids of each text; none for null."""
-        split = [self.split(text or "") for text in texts]
+        split = [(self.ascii_words if text.isascii() else self.words)(text) if text else [] for text in texts]
         which, words = numbered(split)
         ids = self.word_ids([word.encode() for word in words])
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
-        tokens = flat[spread(lengths, which)]
-        last = np.cumsum([len(s) for s in split])
-        return np.split(tokens, np.r_[0, np.cumsum(lengths[which])][last[:-1]])
+        ends = np.r_[0, np.cumsum(lengths[which])][np.cumsum([0, *map(len, split)])]
+        return pa.ListArray.from_arrays(ends.astype(np.int32), flat[spread(lengths, which)])
 
 
 def text_runs(texts: Iterable[str | None], chars: int = BATCH_CHARS) -> Iterator[list[str | None]]:
@@ -177,33 +194,47 @@ def text_runs(texts: Iterable[str | None], chars: int = BATCH_CHARS) -> Iterator
         yield run
 
 
-def token_ids(text: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of a text column as ``array<int>``; null and empty texts have none."""
+def _with(rows: DataFrame, name: str, kind: T.DataType, add: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.Array]]]) -> DataFrame:
+    """Add a column, or replace one, by a function that gives parts of the batches with its values for each."""
+    others = rows.drop(name).columns
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, values in add(parts):
+            yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), values], [*others, name])
+
+    return rows.mapInArrow(batches, rows.drop(name).schema.add(name, kind))
+
+
+def with_token_ids(documents: DataFrame, ranks: dict[bytes, int], name: str = "ids") -> DataFrame:
+    """Add the token ids of ``text`` as an array, in place of a column of that
+    name if there is one; null and empty texts have none."""
     pattern = split_pattern()
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         bpe = ByteBpe(ranks, pattern)
-        for texts in batches:
-            yield pd.Series([ids for run in text_runs(texts) for ids in bpe.encode(run)], dtype=object)
-    return encoded(text)
+        for batch in batches:
+            start = 0
+            for run in text_runs(batch["text"].to_pylist()):
+                yield batch.slice(start, len(run)), bpe.encode(run)
+                start += len(run)
+    return _with(documents, name, T.ArrayType(T.IntegerType()), encoded)
 
 
-def token_bytes(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes that an array of token ids stands for; null for null.  Ids must be in the vocabulary."""
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {i: token for token, i in ranks.items()}
-        for some in batches:
-            yield some.map(lambda ids: None if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())))
-    return decoded(ids)
+def with_decoded(tokens: DataFrame, ranks: dict[bytes, int], name: str = "decoded") -> DataFrame:
+    """Add the bytes that ``ids`` stand for, in place of a column of that name
+    if there is one; null for null.  All ids must be in the vocabulary."""
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        token = {i: token for token, i in ranks.items()}.__getitem__
+        for batch in batches:
+            yield batch, pa.array([None if ids is None else b"".join(map(token, ids.tolist())) for ids in batch["ids"].to_pandas()], pa.binary())
+    return _with(tokens, name, T.BinaryType(), decoded)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
-    ids = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", token_ids(F.col("text"), ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", token_bytes(F.col("ids"), ranks).alias("decoded"))
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    both = with_decoded(with_token_ids(documents, ranks).select("doc_id", "ids"), ranks)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

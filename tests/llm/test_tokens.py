@@ -40,12 +40,12 @@ def test_ids_are_those_of_the_library(spark):
     ranks = bpe.read_ranks(os.path.join(FOLDER, bpe.RANKS))
     library = tiktoken.Encoding("test", pat_str=alignment.SPLIT, mergeable_ranks=ranks, special_tokens={})
     every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
-    got = documents(spark, [*ODD, every]).select("text", bpe.token_ids(F.col("text"), ranks).alias("found")).withColumn("back", bpe.token_bytes(F.col("found"), ranks)).collect()
+    got = bpe.with_decoded(bpe.with_token_ids(documents(spark, [*ODD, every]), ranks), ranks, "row").collect()
     assert len(got) == len(ODD) + 1
     for r in got:
-        assert r.found == library.encode_ordinary(r.text or ""), repr(r.text)[:80]
-        assert bytes(r.back) == (r.text or "").encode()
-    assert documents(spark, []).select(bpe.token_ids(F.col("text"), ranks)).count() == 0
+        assert r.ids == library.encode_ordinary(r.text or ""), repr(r.text)[:80]
+        assert bytes(r.row) == (r.text or "").encode() and (r.pair, r.n) == (2, 3)
+    assert bpe.with_token_ids(documents(spark, []), ranks).count() == 0
 
 
 def test_batches_are_cut_between_texts():
