@@ -92,6 +92,8 @@ class Tokenizers:
         self.a_lengths = np.zeros(max(self.a_bytes) + 1, np.int64)
         self.a_lengths[list(self.a_bytes)] = [len(token) for token in self.a_bytes.values()]
         self.b_lengths = np.array([len(token) for token in self.b_bytes])
+        # Every id as text, with the sign that may follow it.
+        self.signs = np.array([[f"{i}{sign}" for i in range(max(len(self.a_lengths), len(pieces)))] for sign in ",|;"], object)
 
     def ids(self, text: str) -> tuple[list[int], list[int]] | None:
         """The tokens of a text that begins with a blank, or nothing if the bytes of either differ from it."""
@@ -113,7 +115,8 @@ class AlignedTexts:
         split = [WORD.findall(" " + text) if text and BLANK not in text else [] for text in texts]
         which, words = numbered(split)
         # White space at the end of a text would join the next word, so these words are encoded alone.
-        alone = np.fromiter((word[-1].isspace() for word in words), bool, len(words))
+        open_words = {some[-1] for some in split if some and some[-1][-1].isspace()}
+        alone = np.fromiter(map(open_words.__contains__, words), bool, len(words))
         order = np.argsort(alone, kind="stable")
         which, words = np.argsort(order)[which], [words[i] for i in order.tolist()]
         n = len(words) - int(alone.sum())
@@ -123,10 +126,10 @@ class AlignedTexts:
             odd = {word for stretch, ids in zip(stretches, tokens) if ids is None for word in stretch if tokenizers.ids(word) is None}
             self.__init__([None if odd.intersection(s) else text for s, text in zip(split, texts)], tokenizers)
             return
-        self.which, self.last = which, np.cumsum([0, *map(len, split)])
+        self.signs, self.which, self.last = tokenizers.signs, which, np.cumsum([0, *map(len, split)])
         self.a, self.b = (np.fromiter(chain.from_iterable(ids[side] for ids in tokens), np.int64) for side in (0, 1))
         a_ends, b_ends = np.cumsum(tokenizers.a_lengths[self.a]), np.cumsum(tokenizers.b_lengths[self.b])
-        word_ends = np.cumsum(np.fromiter((len(word.encode()) for word in words), np.int64, len(words)))
+        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
         a_last = np.searchsorted(a_ends, word_ends)
         self.a_cut = common_ends(a_ends, b_ends, np.r_[0, a_last + 1][:-1], a_last)
         self.b_cut = np.zeros(len(b_ends), bool)
@@ -150,11 +153,9 @@ class AlignedTexts:
 
     def groups(self) -> Iterable[str]:
         """Each text's groups as ``a1,a2|b1;a3|b2,b3``: A's and B's ids in order."""
-        side_a = np.where(self.a_cut, "|", ",").tolist()
-        side_b = np.where(self.b_cut, ";", ",").tolist()
-        signs = [f"{i}{s}" for i, s in zip(chain(self.a.tolist(), self.b.tolist()), chain(side_a, side_b))]
         group = np.concatenate([2 * (np.cumsum(self.a_cut) - self.a_cut), 2 * (np.cumsum(self.b_cut) - self.b_cut) + 1])
-        signs = np.array(signs, object)[np.argsort(group, kind="stable")].tolist()
+        sign = np.concatenate([np.where(self.a_cut, 1, 0), np.where(self.b_cut, 2, 0)])
+        signs = self.signs[sign, np.concatenate([self.a, self.b])][np.argsort(group, kind="stable")].tolist()
         ends = np.cumsum(np.bincount(self.a_word, minlength=self.n_words) + np.bincount(self.b_word, minlength=self.n_words)).tolist()
         words = np.fromiter(("".join(signs[i:j]) for i, j in zip([0, *ends], ends)), object, self.n_words)
         return ("".join(words[self.which[i:j]])[:-1] for i, j in zip(self.last, self.last[1:]))
