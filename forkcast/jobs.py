@@ -101,8 +101,21 @@ def inspection_business_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.inspection_business_link(t.inspections, t.business)
 
 
+def misspelled_name_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return inspections.misspelled_name_link(t.inspection_log, t.business)
+
+
 # ------------------------------------------------------------------- places
 
+def top_restaurants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.top_restaurants_per_city(Tables(spark, data_dir).business)
+
+
+def restaurant_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.restaurant_map_cells(Tables(spark, data_dir).business, grade_summary(spark, data_dir))
+
+
 def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.restaurant_segments(Tables(spark, data_dir).business)
 

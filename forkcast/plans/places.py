@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.functions import parsing as P
+from forkcast.operators.cells import adaptive_cells
+from forkcast.operators.leaders import leaders_with_ties
 from forkcast.operators.quantiles import with_quantile_bin
 from forkcast.operators.stats import frequency_profile as _frequency_profile
 from forkcast.operators.stats import histogram, null_profile as _null_profile, six_number_summary
@@ -71,6 +73,22 @@ def best_restaurant_per_cuisine(cuisines_long: DataFrame) -> DataFrame:
         F.col("t.review_count").alias("review_count"))
 
 
+def top_restaurants_per_city(business: DataFrame, k: int = 3) -> DataFrame:
+    """The best flat restaurants of each city by stars, then by reviews, with all that tie for a place."""
+    rows = flat_restaurants(business).select("state", "city", "business_id", "name", "stars", "review_count")
+    return leaders_with_ties(rows, ["state", "city"], ["stars", "review_count"], k).select(
+        "state", "city", "rank", "business_id", "name", "stars", "review_count")
+
+
+def restaurant_map_cells(business: DataFrame, grades: DataFrame, limit: int = 50) -> DataFrame:
+    """Restaurants by map cell and facet on two layers: flat restaurants by
+    stars, and inspected ones (from ``grade_summary``) by A-rate quintile.
+    Cells with more than ``limit`` restaurants are cut into four."""
+    stars = flat_restaurants(business).select(F.lit("stars").alias("layer"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("stars").alias("facet"))
+    graded = grades.select(F.lit("grade").alias("layer"), "lat", "lon", F.col("a_quintile").cast("double").alias("facet"))
+    return adaptive_cells(stars.union(graded), "layer", "facet", limit).withColumnRenamed("n", "restaurants")
+
+
 def city_cuisine_share(cuisines_long: DataFrame, cities: list[str] | None = None) -> DataFrame:
     """Each cuisine's share of review volume per city; the leading cuisine is
     named on one row per city (ties: alphabetically first cuisine)."""

@@ -58,8 +58,17 @@ TIP_LOG = T.StructType([
     T.StructField("text", T.StringType()), T.StructField("likes", T.IntegerType()),
 ])
 
+INSPECTION_LOG = _struct(
+    ("inspection_id", L), ("business_id", S), ("restaurant_name", S),
+    ("inspection_date", T.DateType()), ("grade", S), ("demerits", I),
+)
+
+TIP_FEED = _struct(("tip_id", L), ("user_id", S), ("business_id", S), ("tip_time", T.TimestampNTZType()))
+
 SCHEMAS = {
     "tip_log": TIP_LOG,
+    "inspection_log": INSPECTION_LOG,
+    "tip_feed": TIP_FEED,
     "business": BUSINESS,
     "tips": TIPS,
     "checkins": CHECKINS,

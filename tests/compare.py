@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["business", "tips", "checkins", "inspections", "violation_codes", "state_gdp",
-          "state_census", "sentiment_words", "stop_words", "tip_log"]
+          "state_census", "sentiment_words", "stop_words", "tip_log", "inspection_log", "tip_feed"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
