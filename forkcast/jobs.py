@@ -15,6 +15,7 @@ from forkcast.plans import classify, flatten, inspections, places, regress, revi
 from forkcast.session import Scratch, checkpointed, new_work_path, shared_dir
 from forkcast.sources import export
 from forkcast.sources.tables import Tables, table_path
+from forkcast.streaming import sprees
 from forkcast.streaming import tips as streaming
 
 log = logging.getLogger(__name__)
@@ -106,6 +107,16 @@ def misspelled_name_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.misspelled_name_link(t.inspection_log, t.business)
 
 
+def tip_known_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grade known when each tip was written; tips and mean sentiment per grade are logged."""
+    t = Tables(spark, data_dir)
+    with Scratch(spark, "known_grades") as scratch:
+        tips = scratch.keep(inspections.tip_known_grade(t.tip_log, t.inspection_log, t.business, t.sentiment_words))
+        for r in inspections.sentiment_by_known_grade(tips).orderBy("grade").collect():
+            log.info("tips under grade %s: %d, mean sentiment %s", r.grade, r.tips, r.mean_sentiment)
+        return checkpointed(tips)
+
+
 # ------------------------------------------------------------------- places
 
 def top_restaurants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +265,10 @@ def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewers.near_duplicate_clusters(Tables(spark, data_dir).tip_log)
 
 
+def tip_copy_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewers.tip_copy_timeline(Tables(spark, data_dir).tip_log)
+
+
 def reviewer_tip_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reviewers.reviewer_tip_bursts(t.tip_log, t.business)
@@ -442,6 +457,15 @@ def yearly_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("sentiment_sum") / F.col("tip_count")).alias("mean_sentiment"))
 
 
+def tip_spree_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the tip feed into the sprees of single users; progress and state
+    persist under the shared folder, so a rerun resumes."""
+    result, ckpt = _stream_paths(spark, "tip_sprees", data_dir)
+    feed = sprees.tip_feed_stream(spark, table_path(data_dir, "tip_feed"))
+    streaming.run_to_end(sprees.tip_sprees(feed, Tables(spark, data_dir).business), result, ckpt)
+    return spark.read.parquet(result)
+
+
 def tip_text_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole text job: restaurant tips are scored once (written to the shared
     folder), then every text output is derived from that one frame and

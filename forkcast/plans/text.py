@@ -86,6 +86,12 @@ def lexicon_hits(toks: Column, counts: DataFrame) -> Column:
     return F.struct(hits("pos").alias("positive"), hits("neg").alias("negative"))
 
 
+def sentiment_of(text: Column, words: DataFrame) -> Column:
+    """A text's positive minus negative lexicon hits; null without any hit."""
+    hits = F.array(lexicon_hits(tokens(text), polar_counts(words)))
+    return F.transform(hits, lambda h: F.when(h["positive"] + h["negative"] > 0, h["positive"] - h["negative"]))[0]
+
+
 SCORED_COLUMNS = ["business_id", "user_id", "text", "tip_date", "year"]
 
 

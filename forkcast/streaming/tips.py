@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forkcast.plans.flatten import is_restaurant
 from forkcast.plans.text import lexicon_hits, polar_counts, tip_date
@@ -19,15 +20,19 @@ from forkcast.functions.text import tokens
 from forkcast.sources.schemas import TIPS
 
 
-def tip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Tips from one Parquet file or from a folder to which part files are added."""
-    reader = spark.readStream.schema(TIPS)
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows from one Parquet file or from a folder to which part files are added."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # As a plain path, a stream takes folders only; as a pattern, files too.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def tip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return file_stream(spark, path, TIPS, max_files_per_trigger)
+
+
 def tip_totals_state(stream: DataFrame) -> DataFrame:
     """Running tips and likes per business (likes null once any is null)."""
     return stream.groupBy("business_id").agg(

@@ -31,7 +31,9 @@ def _norm(v):
         return ("b", v)
     if isinstance(v, int):
         return ("f", float(f"{float(v):.9g}"))
-    if isinstance(v, (dt.date, dt.datetime)):
+    if isinstance(v, dt.datetime) and v.time() != dt.time():
+        return ("d", v.isoformat())
+    if isinstance(v, dt.date):
         return ("d", str(v)[:10])
     if hasattr(v, "tolist"):
         return ("l", tuple(_norm(x) for x in v.tolist()))
