@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.plans import classify, flatten, inspections, places, regress, reviewers, segments, text, validate
+from forkcast.plans import activity, classify, flatten, inspections, places, regress, reviewers, segments, text, trends, validate
 from forkcast.session import Scratch, checkpointed, new_work_path, shared_dir
 from forkcast.sources import export
 from forkcast.sources.tables import Tables, table_path
@@ -51,6 +51,16 @@ def tip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.tip_totals(Tables(spark, data_dir).tips)
 
 
+def checkins_by_open_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.checkins_by_open_hour(t.business, t.checkins)
+
+
+def checkin_tip_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return activity.checkin_tip_ratio(t.tips, t.checkins, t.business)
+
+
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return flatten.activity_rollup(t.tips, t.checkins)
@@ -131,6 +141,10 @@ def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.restaurant_segments(Tables(spark, data_dir).business)
 
 
+def category_amenity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.category_amenity_sets(Tables(spark, data_dir).business)
+
+
 def star_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.star_count(Tables(spark, data_dir).business)
 
@@ -274,6 +288,30 @@ def reviewer_tip_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewers.reviewer_tip_bursts(t.tip_log, t.business)
 
 
+def sentiment_quartiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles from the monthly summaries, which are written to the shared
+    folder: a later span can be made of them without the tips."""
+    path = new_work_path(spark, "sentiment_summaries")
+    trends.monthly_sentiment_summaries(tip_sentiment_score(spark, data_dir), Tables(spark, data_dir).business).write.parquet(path)
+    return trends.sentiment_quartiles(spark.read.parquet(path))
+
+
+def restaurant_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.restaurant_turning_points(tip_sentiment_score(spark, data_dir))
+
+
+def sentiment_without_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole spam job.  The suspected users with their reasons and the tips of
+    all others are written to the shared folder for later jobs."""
+    run = new_work_path(spark, "tips_without_suspects")
+    with Scratch(spark, "scored_tips") as scratch:
+        scored = scratch.keep(tip_sentiment_score(spark, data_dir))
+        reviewers.suspected_users(reviewers.reviewer_deviation(scored), reviewer_tip_bursts(spark, data_dir)).write.parquet(f"{run}/suspected_users")
+        suspects = spark.read.parquet(f"{run}/suspected_users")
+        scored.join(suspects, on="user_id", how="left_anti").write.parquet(f"{run}/scored_tips")
+        return checkpointed(reviewers.sentiment_without_suspects(scored, suspects))
+
+
 def consistently_negative_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewers.consistently_negative_reviewers(tip_sentiment_score(spark, data_dir))
 

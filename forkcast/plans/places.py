@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forkcast.functions import parsing as P
 from forkcast.operators.cells import adaptive_cells
+from forkcast.operators.itemsets import frequent_sets
 from forkcast.operators.leaders import leaders_with_ties
 from forkcast.operators.quantiles import with_quantile_bin
 from forkcast.operators.stats import frequency_profile as _frequency_profile
@@ -89,6 +90,14 @@ def restaurant_map_cells(business: DataFrame, grades: DataFrame, limit: int = 50
     return adaptive_cells(stars.union(graded), "layer", "facet", limit).withColumnRenamed("n", "restaurants")
 
 
+def category_amenity_sets(business: DataFrame, support: float = 0.05) -> DataFrame:
+    """Pairs and triples of categories and amenities that a share ``support`` of the flat restaurants have."""
+    amenities = F.transform(F.filter(P.attribute_entries(F.col("attributes")), lambda e: e["value"] == "True"), lambda e: F.concat(e["attribute"], F.lit("=True")))
+    items = F.concat(F.filter("categories", lambda c: c != "Restaurants"), amenities)
+    sets = frequent_sets(flat_restaurants(business).select(items.alias("items")), support)
+    return sets.select(*(F.get("items", F.lit(i)).alias(f"item_{i + 1}") for i in range(3)), F.col("n").alias("restaurants"), "support", "lift")
+
+
 def city_cuisine_share(cuisines_long: DataFrame, cities: list[str] | None = None) -> DataFrame:
     """Each cuisine's share of review volume per city; the leading cuisine is
     named on one row per city (ties: alphabetically first cuisine)."""
