@@ -162,8 +162,12 @@ def city_cuisine_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _economics(spark, data_dir)
+
+
+def _economics(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return places.state_economics(t.business, t.state_gdp, t.state_census)
+    return places.state_economics(t.business, t.state_gdp, t.state_census, keep)
 
 
 def stars_histogram_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +325,7 @@ def sentiment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cuisine_rating_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return places.cuisine_rating_by_state(state_economics(spark, data_dir), Tables(spark, data_dir).business)
+    return places.cuisine_rating_by_state(_economics(spark, data_dir, "categories", "review_count"))
 
 
 def grade_trend_per_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,7 +397,7 @@ def star_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- regression
 
 def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regress.regression_features(state_economics(spark, data_dir), Tables(spark, data_dir).business)
+    return regress.regression_features(_economics(spark, data_dir, "categories"))
 
 
 def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,11 @@ def restaurant_cuisines_long(business: DataFrame, min_reviews: int = 200) -> Dat
                        "name", "city", "stars", "review_count")
 
 
-def cuisine_rating_by_state(economics: DataFrame, business: DataFrame) -> DataFrame:
-    """Mean stars and review volume per ranked cuisine and state, with the state's economy quintiles."""
+def cuisine_rating_by_state(economics: DataFrame) -> DataFrame:
+    """Mean stars and review volume per ranked cuisine and state, with the
+    state's economy quintiles, from ``state_economics`` with ``categories`` and ``review_count``."""
     cuisines = F.array_intersect("categories", F.array(*[F.lit(c) for c in RANKED_CUISINES]))
-    rows = economics.select("business_id", "gdp_quintile", "census_quintile").join(business, on="business_id")
-    return rows.withColumn("cuisine", F.explode(cuisines)).groupBy("cuisine", "state").agg(
+    return economics.withColumn("cuisine", F.explode(cuisines)).groupBy("cuisine", "state").agg(
         F.count(F.lit(1)).alias("restaurants"), F.avg("stars").alias("mean_stars"), F.sum("review_count").alias("total_reviews"),
         F.max("gdp_quintile").alias("gdp_quintile"), F.max("census_quintile").alias("census_quintile"))
 
@@ -120,18 +120,19 @@ def price_range_text() -> Column:
     return F.array_max(vals)
 
 
-def state_economics(business: DataFrame, gdp: DataFrame, census: DataFrame) -> DataFrame:
+def state_economics(business: DataFrame, gdp: DataFrame, census: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat restaurants with their state's output per head and population,
-    both binned into quintiles over restaurant rows."""
+    both binned into quintiles over restaurant rows.  ``keep`` names further
+    business columns that a later step needs, so that it needn't join them."""
     states = census.select(F.regexp_replace("state", r"\.", "").alias("state"), "census").join(
         gdp.select("state", "gdp", "state_abbr"), on="state")
     rest = flat_restaurants(business).select("business_id", F.col("state").alias("state_abbr"),
-                                             "stars", price_range_text().alias("price_range"))
+                                             "stars", price_range_text().alias("price_range"), *keep)
     # The state tables hold one row per region: checked small, then broadcast.
     joined = rest.join(broadcast_if_small(states.select("state_abbr", "gdp", "census"), 10_000),
                        on="state_abbr")
     joined = joined.select("business_id", F.col("state_abbr").alias("state"), "stars", "price_range",
-                           "gdp", "census")
+                           "gdp", "census", *keep)
     joined = with_quantile_bin(joined, "gdp", 5, "gdp_quintile")
     return with_quantile_bin(joined, "census", 5, "census_quintile")
 

@@ -18,12 +18,10 @@ EXCLUDED = {"Bars", "Diners", "Food", "Nightlife"}
 CUISINES = {n: c for c, n in zip(LISTED_CATEGORIES, CATEGORY_COLUMNS) if c not in EXCLUDED}
 
 
-def regression_features(econ: DataFrame, business: DataFrame) -> DataFrame:
-    """state_economics rows with 0/1 cuisine flags; price_range stays text."""
-    flags = business.select("business_id", *[
-        F.when(F.array_contains("categories", c), 1).otherwise(0).alias(n) for n, c in CUISINES.items()])
-    return econ.join(flags, on="business_id").select(
-        "business_id", "state", "stars", *CUISINES.keys(), "price_range", "gdp_quintile", "census_quintile")
+def regression_features(econ: DataFrame) -> DataFrame:
+    """``state_economics`` rows (with ``categories``) with 0/1 cuisine flags; price_range stays text."""
+    flags = [F.when(F.array_contains("categories", c), 1).otherwise(0).alias(n) for n, c in CUISINES.items()]
+    return econ.select("business_id", "state", "stars", *flags, "price_range", "gdp_quintile", "census_quintile")
 
 
 def regression_split(features: DataFrame, seed: int = 1234, train_fraction: float = 0.8) -> DataFrame:

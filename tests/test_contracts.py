@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forkcast import jobs
 from forkcast.plans.inspections import violation_counts
 from forkcast.sources import export
+from forkcast.sources.schemas import SCHEMAS
 from forkcast.sources.tables import Tables
 
 
@@ -59,3 +60,29 @@ def test_streams_read_tables_made_of_part_files(spark, sf0001, tmp_path):
                 scored = jobs.tip_sentiment_score(spark, str(tmp_path)).where("year is not null")
                 assert got.agg(F.sum("tip_count")).first()[0] == scored.count()
         t.tips.limit(50).coalesce(1).write.mode("append").parquet(str(tmp_path / "tips.parquet"))
+
+
+def test_wide_table_of_one_restaurant(spark, tmp_path):
+    place = dict(business_id="a", name="Pho", neighborhood="", address="1 Main St", city="Reno", state="NV", postal_code="89501", latitude=39.5, longitude=-119.8,
+                 stars=4.5, review_count=7, is_open=1, type="business", attributes=["WiFi: free", "Music: {'dj': False, 'live': True}", "WiFi: no"],
+                 categories=["Restaurants", "Vietnamese", "Food"], hours=["Monday 11:00-21:00", "Monday 9:05-15:00", "Friday 17:00-2:00"])
+    # Each of these lacks one thing that the wide table asks for.
+    others = [place | {"business_id": "b", "categories": ["Shopping", "Food"]}, place | {"business_id": "c", "attributes": []},
+              place | {"business_id": "d", "hours": ["Monday closed"]}, place | {"business_id": "e", "categories": ["Restaurants"]}]
+    quiet = place | {"business_id": "f"}
+    tables = {"business": [place, quiet, *others],
+              "tips": [dict(text="x", date=None, likes=n, business_id="a", user_id="u") for n in (1, 2)] + [dict(text="x", date=None, likes=1, business_id="b", user_id="u")],
+              "checkins": [dict(business_id="a", time=["Mon-1:2", "Tue-3:4"], type="checkin")]}
+    for name, data in tables.items():
+        spark.createDataFrame(data, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {r.business_id: r.asDict() for r in jobs.flat_restaurant_table(spark, str(tmp_path)).collect()}
+    assert set(got) == {"a", "f"}
+    row = got["a"]
+    same = ["name", "neighborhood", "address", "city", "state", "postal_code", "latitude", "longitude", "stars", "review_count", "is_open", "type"]
+    assert {c: row.pop(c) for c in same} == {c: place[c] for c in same}
+    assert row.pop("attributes") == {"WiFi": ["free", "no"], "Music.dj": ["False"], "Music.live": ["True"]}
+    filled = {c: v for c, v in row.items() if v is not None}
+    assert filled == {"business_id": "a", "monday_open": "9:05", "monday_close": "21:00", "friday_open": "17:00", "friday_close": "2:00",
+                      "vietnamese": True, "food": True, "total_num_tip_likes": 3.0, "total_num_tips": 2, "num_checkins": 6.0, "type_of_checkins": "checkin"}
+    assert len(row) == 1 + 14 + 28 + 4
+    assert [got["f"][c] for c in ("total_num_tips", "num_checkins")] == [None, None]
