@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 WORDS = re.compile(r"\w+")
 ERROR_RATE = 0.07
-MIN_WORDS = 5
+# Shorter items are only found as they are, word for word: with edits, or within words, any text may hold them.
+EDITED_WORDS = 5
 BLOCK_CHARS = 4_000_000
 
 
@@ -56,12 +57,15 @@ def nearest(pattern: str, text: str, anchored: bool = False) -> tuple[int, int]:
 class PassageFinder:
     """Finds the given test items, ``(id, text)``, in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
-        self.items = [(i, normal(text), 0) for i, text in items]
-        self.items = [(i, text, int(len(text) * error_rate)) for i, text, _ in self.items if text.count(" ") >= MIN_WORDS - 1]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE, min_words: int = 1):
+        words = [(i, normal(text)) for i, text in items]
+        # A budget of -1 edits stands for whole words.
+        self.items = [(i, text, int(len(text) * error_rate) if text.count(" ") >= EDITED_WORDS - 1 else -1)
+                      for i, text in words if text and text.count(" ") >= min_words - 1]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
-            cuts = [len(text) * p // (budget + 1) for p in range(budget + 2)]
+            parts = max(budget, 0) + 1
+            cuts = [len(text) * p // parts for p in range(parts + 1)]
             for start, end in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[start:end], []).append((n, end))
         self.pieces = ahocorasick.Automaton()
@@ -81,6 +85,10 @@ class PassageFinder:
             for n, piece_end in places:
                 _, item, budget = self.items[n]
                 start = end + 1 - piece_end
+                if budget < 0:
+                    if n not in best and text[start - 1:start] in ("", " ") and text[end + 1:end + 2] in ("", " "):
+                        best[n] = (0, end + 1)
+                    continue
                 # Places less than budget+1 apart share one window of comparison.
                 window = start // (budget + 1)
                 if (n, window) in looked or best.get(n, (1,))[0] == 0:
@@ -92,7 +100,7 @@ class PassageFinder:
                     best[n] = (distance, left + stop)
         for n, (distance, stop) in best.items():
             _, item, budget = self.items[n]
-            part = text[max(0, stop - len(item) - budget):stop]
+            part = text[max(0, stop - len(item) - max(budget, 0)):stop]
             yield n, distance, stop - nearest(item[::-1], part[::-1], anchored=True)[1], stop
 
 
@@ -105,19 +113,20 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
 
 
-def leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_words: int = 1) -> DataFrame:
     """``doc_id``, ``item_id``, ``distance``, ``start``, ``end``: the nearest
     passage (code points of ``text``, end exclusive) for each test item that a
     document holds within ``error_rate`` edits a character.
 
     Case, white space and punctuation don't count.  Items of fewer than five
-    words are left out, as any text may hold them; so are null texts on either
-    side.  A repeated row gives repeated results.
+    words have to stand there word for word, and those under ``min_words`` are
+    not looked for.  Null texts hold nothing and are held by nothing.  A
+    repeated row gives repeated results.
     """
     found = None
     for items in _blocks(benchmark):
         def search(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
-            finder = PassageFinder(items, error_rate)
+            finder = PassageFinder(items, error_rate, min_words)
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -133,19 +142,20 @@ def leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     return found
 
 
-def _holds_none(text: Column, items: list[tuple[int, str]], error_rate: float) -> Column:
+def _holds_none(text: Column, items: list[tuple[int, str]], error_rate: float, min_words: int) -> Column:
     @F.pandas_udf("boolean")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = PassageFinder(items, error_rate)
+        finder = PassageFinder(items, error_rate, min_words)
         for texts in batches:
             yield pd.Series([next(finder.find(t), None) is None for t in texts], dtype=bool)
     return clean(text)
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The documents that hold no test item."""
+def without_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, min_words: int = 1) -> DataFrame:
+    """The documents that hold no test item.  Raise ``min_words`` if the
+    benchmark has items that many clean texts hold, such as single words."""
     for items in _blocks(benchmark):
-        documents = documents.where(_holds_none(F.col("text"), items, error_rate))
+        documents = documents.where(_holds_none(F.col("text"), items, error_rate, min_words))
     return documents
 
 

@@ -4,8 +4,8 @@ Markup is stripped so that each block of the page is a line.  Text lengths are
 summed over a sliding window of lines; the main text begins where the sums
 surge first and ends where they dive to nothing for good.  Elements that are no
 article text by their tag or class are left out before, and so leave no dive.
-An article element marks the text by itself: there windows could only lose
-short lines at its ends.
+If most of the text found so lies in article elements, these mark its ends
+exactly, down to short lines; else they are teasers of other articles.
 """
 
 from __future__ import annotations
@@ -44,12 +44,12 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ADS = {"ad", "ads", "advert", "advertisement", "adverts", "advertising", "sponsor", "sponsored", "promo", "promotion", "share", "sharing"}
 OTHER_NAMES = ADS | {
     "banner", "cookie", "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal", "overlay", "sidebar", "nav", "navbar", "navigation",
-    "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "disqus", "replies", "social", "related", "recommended", "newsletter",
+    "breadcrumb", "breadcrumbs", "footer", "comment", "comments", "commentlist", "disqus", "alert", "alerts", "replies", "social", "related", "recommended", "newsletter",
     "subscribe", "subscription", "signup", "login", "search", "complementary", "contentinfo", "dialog", "pagination", "pager", "widget", "toolbar"}
 # Words that may stand before and after them in a longer name, as in "site-footer" and "ad-slot".
-BEFORE = {"site", "page", "main", "top", "global"}
-AFTER = {"area", "bar", "block", "box", "button", "buttons", "container", "form", "icons", "inner", "item", "items", "link", "links", "list",
-         "menu", "panel", "posts", "section", "slot", "stories", "thread", "unit", "wrap", "wrapper"}
+BEFORE = {"site", "page", "main", "top", "global", "reader", "readers", "user", "users"}
+AFTER = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "icons", "inner", "item", "items", "link", "links", "list",
+         "menu", "panel", "posts", "section", "slot", "stories", "thread", "top", "unit", "wrap", "wrapper"}
 # Ids within articles and of sections are mostly made from titles; these aren't.
 SURE_IDS = {"comments", "disqus_thread"}
 # Elements whose start tag ends an open paragraph.
@@ -196,18 +196,22 @@ def _lines(page: str) -> tuple[list[str], list[bool], list[int]]:
 def main_text(page: str | None) -> str:
     """The article of a page, one line for each block; empty for null, empty or textless pages.
 
-    In an article element, everything that is no other element counts.  On
-    other pages, all lines from the first surge to the last dive count that
-    aren't mostly links; without any surge, all such lines of the page.
+    The text reaches from the first surge to the last dive; without any surge,
+    it is all text.  If article elements hold most of it, all their lines
+    count, and no others.  Else those outside article elements do, without lists of links.
     """
     lines, inside, linked = _lines(page or "")
-    if any(inside):
-        return "\n".join(t for i, t in zip(inside, lines) if i)
-    lengths = [len(t) if 2 * n < len(t) else 0 for t, n in zip(lines, linked)]
+    links = [2 * n >= len(t) for t, n in zip(lines, linked)]
+    lengths = [0 if link else len(t) for t, link in zip(lines, links)]
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lines))]
     surge = next((i for i, n in enumerate(sums) if n >= SURGE), 0)
     dive = next((i for i in range(len(sums), 0, -1) if sums[i - 1]), 0)
-    return "\n".join(t for t, n in zip(lines[surge:dive], lengths[surge:dive]) if n)
+    in_articles = sum(n for n, i in zip(lengths[surge:dive], inside[surge:dive]) if i)
+    if 2 * in_articles > sum(lengths[surge:dive]) or not dive:
+        return "\n".join(t for i, t in zip(inside, lines) if i)
+    # A line that is mostly a link is a paragraph if it stands alone between others, else part of a list.
+    apart = [links[i - 1:i] == links[i + 1:i + 2] == [False] for i in range(len(links))]
+    return "\n".join(lines[i] for i in range(surge, dive) if not inside[i] and (apart[i] or not links[i]))
 
 
 def with_main_text(pages: DataFrame, name: str = "text") -> DataFrame:

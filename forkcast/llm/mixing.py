@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -75,10 +75,18 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
     overall.  A null text has no words.  Documents without words are never
     taken, and a null source is a source like any other.
     """
-    with Scratch(documents.sparkSession, "mix") as scratch:
-        words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        sizes = scratch.keep(documents.select("doc_id", "source", words.alias("size"))
-                             .withColumn("turn", F.xxhash64(F.lit("turn"), "doc_id", "size")))
+    rows = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return _mixed(rows.withColumn("turn", F.xxhash64(F.lit("turn"), "doc_id", "size")), weights, share, repeats)
+
+
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _mixed(sizes: DataFrame, weights: tuple[float, ...], share: float, repeats: int) -> DataFrame:
+    """The mix of documents given by ``doc_id``, ``source``, ``size`` and their ``turn``, a random long."""
+    with Scratch(sizes.sparkSession, "mix") as scratch:
+        sizes = scratch.keep(sizes)
         targets = scratch.keep(source_targets(sizes, weights, share, repeats))
         # As many slices as a slice has rows: neither the sums of the slices nor
         # the rows of one slice, each in one task, grow faster than the root of all rows.
@@ -101,11 +109,22 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float
         return checkpointed(order.groupBy(*keys, "sent").agg(F.sum(taken).alias("copies")).drop("sent").union(nothing))
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with ``copies``: how often it takes each."""
-    taken = mix(documents).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("n"))
-    rows = documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    return rows.join(taken, "id").select("row.*", F.col("n").alias("copies"))
+def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, repeats: int = 2) -> DataFrame:
+    """The rows that the mix takes, with ``copies``: how often it takes each.
+
+    Every row counts by itself, also without an id or with that of another
+    one.  A column ``copies`` that is there already is replaced.
+    """
+    with Scratch(documents.sparkSession, "mixed_rows") as scratch:
+        # Written once, so that the numbers of the rows hold.
+        rows = scratch.keep(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")))
+        name, text = F.col("row.doc_id"), F.xxhash64("row.text")
+        size = word_count(F.col("row.text"))
+        sizes = rows.select(F.struct(name.alias("id"), text.alias("hash"), "at").alias("doc_id"), F.col("row.source").alias("source"), size.alias("size"),
+                            F.xxhash64(F.lit("turn"), F.coalesce(name.cast("string"), text.cast("string")), size).alias("turn"))
+        taken = _mixed(sizes, weights, share, repeats).where("copies > 0").select("doc_id.at", F.col("copies").cast("int").alias("n"))
+        kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c != "copies"]
+        return checkpointed(rows.join(taken, "at").select(*kept, F.col("n").alias("copies")))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

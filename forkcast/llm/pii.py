@@ -39,6 +39,7 @@ CONTEXT = {"email": "mail|contact|write", "ip": r"\bip\b|address|host|server", "
            "iban": "iban|account|bank|konto", "ssn": r"ssn|social security|tax id|\bsin\b", "local_phone": r"phone|call|\btel|mobile|fax|cell"}
 SCORE = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "ssn": 0.3, "local_phone": 0.3}
 CONTEXT_SCORE, REPORTED, NEAR = 0.3, 0.5, 40
+PIECE, LIST_LENGTH = 500, 500
 # What stands between the numbers of a list: marks, item numbers, "and", "or" and names.
 LISTED = r"^(?:[\s,;:/|&•*·()\[\]-]++|[0-9]{1,4}[.)]|(?:and|or)\b|\p{Lu}[\p{L}']*+\.?){1,12}+$"
 
@@ -78,24 +79,36 @@ def _found(kind: str) -> Column:
     return F.when(hint, F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("match")))
 
 
+def _excerpt(start: Column, length: Column) -> Column:
+    """Part of the text, cut out of the column ``pieces`` so that the text isn't walked through from its start."""
+    first = F.floor(start / PIECE).cast("int")
+    near = F.concat(F.coalesce(F.get("pieces", first), F.lit("")), F.coalesce(F.get("pieces", first + 1), F.lit("")))
+    return F.substring(near, (start - first * PIECE + 1).cast("int"), length)
+
+
 def _spans(kind: str) -> Column:
-    """The confirmed spans of a kind with their scores, from its column of matches and the text."""
-    start = F.lit(0).alias("at"), F.lit(False).alias("labelled"), F.array().cast(f"array<{SPAN}>").alias("spans")
+    """The confirmed spans of a kind with their scores, from its column of matches and the text's ``pieces``."""
+    none = F.array().cast(f"array<{SPAN}>")
+    start = F.lit(0).alias("at"), F.lit(False).alias("labelled"), none.alias("spans"), F.array().cast(f"array<array<{SPAN}>>").alias("full")
 
     def add(so_far: Column, piece: Column) -> Column:
         gap, match = piece.getField("gap"), piece.getField("match")
         begin = so_far.getField("at") + F.char_length(gap)
         end = begin + F.coalesce(F.char_length(match), F.lit(0))
-        before = F.substring("text", F.greatest(begin - NEAR, F.lit(0)) + 1, F.least(begin, F.lit(NEAR)))
-        after = F.substring("text", end + 1, F.lit(NEAR))
+        before = _excerpt(F.greatest(begin - NEAR, F.lit(0)), F.least(begin, F.lit(NEAR)))
         labelled = match.isNotNull() & (F.lower(before).rlike(CONTEXT[kind]) | (so_far.getField("labelled") & gap.rlike(LISTED)))
-        score = F.lit(SCORE[kind]) + F.when(labelled | F.lower(after).rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
+        score = F.lit(SCORE[kind]) + F.when(labelled | F.lower(_excerpt(end, F.lit(NEAR))).rlike(CONTEXT[kind]), CONTEXT_SCORE).otherwise(0.0)
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.least(score, F.lit(1.0)).alias("score"))
         good = match.isNotNull() & confirmed(kind, match)
-        return F.struct(end.alias("at"), labelled.alias("labelled"), F.when(good, F.concat(so_far.getField("spans"), F.array(span.cast(SPAN)))).otherwise(so_far.getField("spans")).alias("spans"))
+        # Adding to an array copies it, so spans are collected in lists of limited length.
+        spans, full = so_far.getField("spans"), so_far.getField("full")
+        filled = F.size(spans) >= LIST_LENGTH
+        return F.struct(end.alias("at"), labelled.alias("labelled"),
+                        F.when(good, F.concat(F.when(filled, none).otherwise(spans), F.array(span.cast(SPAN)))).otherwise(spans).alias("spans"),
+                        F.when(good & filled, F.concat(full, F.array(spans))).otherwise(full).alias("full"))
 
-    found = F.aggregate(F.col(f"found_{kind}"), F.struct(*start), add, lambda end: end.getField("spans"))
-    return F.coalesce(found, F.array().cast(f"array<{SPAN}>"))
+    found = F.aggregate(F.col(f"found_{kind}"), F.struct(*start), add, lambda end: F.concat(F.flatten(end.getField("full")), end.getField("spans")))
+    return F.coalesce(found, none)
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -108,6 +121,9 @@ def personal_data(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select(F.struct("*").alias("row"), "text")
     found = rows.select("row", "text", *(_found(kind).alias(f"found_{kind}") for kind in KINDS))
+    # The last gap is there without any match.
+    some = F.greatest(*(F.size(f"found_{kind}") for kind in KINDS)) > 1
+    found = found.withColumn("pieces", F.when(some, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))))
     spans = found.select("row", *(_spans(kind).alias(kind) for kind in KINDS))
     both = spans.select("row", F.array_sort(F.concat(*BASE)).alias("base"), F.concat(*MORE).alias("more"))
     free = F.filter("more", lambda m: (m["score"] >= REPORTED) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))

@@ -113,19 +113,72 @@ def test_sources_reach_their_targets(spark):
     assert sorted(map(repr, rows)) == sorted(map(repr, mixing.mix(table(spark, texts, sources).repartition(5)).collect()))
 
 
+def test_rows_without_an_id_are_mixed_like_others(spark):
+    rows = [(None if i % 3 else i % 6, prose(i, 20), "s", i) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    mixed = mixing.mixed_documents(docs, repeats=1).collect()
+    assert docs.columns == ["doc_id", "text", "source", "copies"] and set(mixed[0].asDict()) == set(docs.columns)
+    assert sorted(r.text for r in mixed) == sorted(r[1] for r in rows) and {r.copies for r in mixed} == {1}
+    # At half the size, half of the rows are taken, whether they have an id or not.
+    half = mixing.mixed_documents(docs, share=0.5).collect()
+    assert abs(len(half) - 45) <= 1 and 20 <= sum(r.doc_id is None for r in half) <= 40
+
+
+def test_queue_equals_a_plain_one(spark):
+    """Documents are taken in the order of their finish times until the words are spent."""
+    docs = table(spark, [prose(i, 1 + i * 7 % 50) for i in range(200)], [f"s{i % 4}" for i in range(200)])
+    rows = mixing.mix(docs).collect()
+    turn = {r.doc_id: r.turn for r in docs.select("doc_id", F.xxhash64(F.lit("turn"), "doc_id", mixing.word_count(F.col("text"))).alias("turn")).collect()}
+    queue, sent = [], defaultdict(int)
+    for r in sorted(rows, key=lambda r: turn[r.doc_id]):
+        queue += [((sent[r.source] + r["size"] / 2 + copy * r.source_size) / r.target, r.doc_id, copy, r["size"]) for copy in (0, 1)]
+        sent[r.source] += r["size"]
+    budget, before, taken = sum({r.source: r.target for r in rows}.values()), 0, defaultdict(int)
+    for _, doc_id, _, size in sorted(queue):
+        taken[doc_id] += before + size / 2 <= budget
+        before += size
+    assert {r.doc_id: r.copies for r in rows} == taken
+
+
 # ----------------------------------------------------------- decontamination
 
 def test_edited_passages_are_found_where_they_are(spark):
     item = prose(1, 40)
     edited = item[:50] + "X" + item[51:90] + item[92:]
     texts = [*ODD, f"{prose(2, 80)}. {item.upper()}! {prose(3, 80)}", f"{prose(4, 30)}\n{edited}", prose(5, 500), item[:len(item) // 2]]
-    bench = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, "")], "item_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, "..."), (3, None), (4, "")], "item_id long, text string")
     got = {r.doc_id: r for r in decontamination.leaks(table(spark, texts), bench).collect()}
     assert set(got) == {7, 8} and got[7].distance == 0 and got[8].distance == 3
     assert texts[7][got[7].start:got[7].end] == item.upper() and texts[8][got[8].start:got[8].end] == edited
     assert {r.doc_id for r in decontamination.without_leaks(table(spark, texts), bench).collect()} == set(range(11)) - {7, 8}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = [None, "", "So: what is TWO plus", "What is two plus 3?", "somewhat is two plus", "what is two plush", "what is 2 plus", "plus"]
+    bench = spark.createDataFrame([(1, "What is two plus"), (2, "Plus!"), (3, "...")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): texts[r.doc_id][r.start:r.end] for r in decontamination.leaks(table(spark, texts), bench).collect()}
+    assert got == {(2, 1): "what is TWO plus", (3, 1): "What is two plus", **{(i, 2): "plus" for i in (2, 3, 4, 6, 7)}}
+    assert {r.doc_id for r in decontamination.without_leaks(table(spark, texts), bench, min_words=2).collect()} == {0, 1, 4, 5, 6, 7}
+
+
+def test_the_search_by_pieces_misses_no_passage():
+    """Every text is also compared with every item in full."""
+    rnd = random.Random(11)
+    items = [(i, prose(1000 + i, rnd.randint(5, 25))) for i in range(30)]
+    finder = decontamination.PassageFinder(items)
+    found = 0
+    for i in range(400):
+        _, item = rnd.choice(items)
+        passage = list(item)
+        for _ in range(rnd.randint(0, 1 + len(item) // 12)):
+            passage[rnd.randrange(len(passage))] = rnd.choice(["", "x", "ab"])
+        text = decontamination.normal(f"{prose(i, 20)} {''.join(passage)} {prose(i + 500, 9)}")
+        want = {n: distance for n, (_, pattern, budget) in enumerate(finder.items) if (distance := decontamination.nearest(pattern, text)[0]) <= budget}
+        assert {n: distance for n, distance, *_ in finder.find(text)} == want
+        found += len(want)
+    assert found > 200
+
+
 def test_distance_equals_the_plain_recurrence():
     rnd = random.Random(3)
     for _ in range(300):
@@ -284,6 +337,33 @@ def test_preferences_share_their_prompt(spark):
     assert got[2].prompt == "" and got[2].rejected == ""
 
 
+# ----------------------------------------------------------- pages as tables
+
+STORY = "".join(f"<p>Paragraph {i} of a story that is told at some length here.</p>" for i in range(6))
+TOLD = "\n".join(f"Paragraph {i} of a story that is told at some length here." for i in range(6))
+
+
+@pytest.mark.parametrize("other", [
+    '<article class="card">A teaser of another story.</article>', '<div class="comment-body">I disagree with all of this.</div>',
+    '<ol class="commentlist"><li>First!</li></ol>', '<div class="reader-comments">So true.</div>', '<section class="user-comments">No.</section>',
+    '<div class="alert">We use cookies.</div>', '<div class="advert-top">Buy now.</div>', '<ul><li><a href="/1">One link</a><li><a href="/2">Another link</a></ul>'])
+def test_stories_outside_of_article_elements(other):
+    for page in (f"<div>{STORY}</div>{other}", f"{other}<div>{STORY}</div>"):
+        assert html.main_text(f"<body>{page}</body>") == TOLD
+
+
+def test_a_paragraph_may_be_a_link():
+    assert html.main_text(f"<div>{STORY}<p><a href='/'>The whole report</a></p>{STORY}</div>") == f"{TOLD}\nThe whole report\n{TOLD}"
+
+
+def test_tables_of_pages(spark):
+    pages = [(1, None, 5), (2, "", 5), (3, f"<p>{STORY}", 5), (3, f"<p>{STORY}", 5), (None, "<p>" + "long " * 100_000, 5)]
+    df = spark.createDataFrame(pages, "page_id long, html string, text int")
+    got = sorted(map(tuple, html.with_main_text(df, "story").select("page_id", "text", "story").na.fill(0, ["page_id"]).collect()))
+    assert got == [(0, 5, ("long " * 100_000).strip()), (1, 5, ""), (2, 5, ""), (3, 5, TOLD), (3, 5, TOLD)]
+    assert html.with_main_text(df).columns == df.columns and html.with_main_text(df.limit(0)).count() == 0
+
+
 # -------------------------------------------------------------- empty tables
 
 def test_empty_tables_give_empty_results(spark):
