@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 SURGE = 120
+LINKED_PARAGRAPH = 60
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -209,8 +210,8 @@ def main_text(page: str | None) -> str:
     in_articles = sum(n for n, i in zip(lengths[surge:dive], inside[surge:dive]) if i)
     if 2 * in_articles > sum(lengths[surge:dive]) or not dive:
         return "\n".join(t for i, t in zip(inside, lines) if i)
-    # A line that is mostly a link is a paragraph if it stands alone between others, else part of a list.
-    apart = [links[i - 1:i] == links[i + 1:i + 2] == [False] for i in range(len(links))]
+    # A line that is mostly a link is a paragraph if it is long and stands alone between others, else part of a list or a teaser.
+    apart = [len(t) >= LINKED_PARAGRAPH and links[i - 1:i] == links[i + 1:i + 2] == [False] for i, t in enumerate(lines)]
     return "\n".join(lines[i] for i in range(surge, dive) if not inside[i] and (apart[i] or not links[i]))
 
 

@@ -353,7 +353,8 @@ def test_stories_outside_of_article_elements(other):
 
 
 def test_a_paragraph_may_be_a_link():
-    assert html.main_text(f"<div>{STORY}<p><a href='/'>The whole report</a></p>{STORY}</div>") == f"{TOLD}\nThe whole report\n{TOLD}"
+    linked = "The whole report, with all its figures and tables, came out last week."
+    assert html.main_text(f"<div>{STORY}<p><a href='/'>{linked}</a></p>{STORY}</div>") == f"{TOLD}\n{linked}\n{TOLD}"
 
 
 def test_tables_of_pages(spark):
