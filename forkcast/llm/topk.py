@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 
 from forkcast.session import Scratch, checkpointed
 
-PIVOTS = 32
+# There are as many pivots as blocks of vectors, within these limits.
+PIVOTS = (32, 4_096)
 GROUP_QUERIES = 2_000
 BLOCK_VECTORS = 5_000
 
@@ -28,6 +29,15 @@ def matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_list()).astype(np.float64)
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All inner products of the rows of two whole-number matrices, exactly:
+    in floating point only where no sum can be rounded."""
+    largest = (max(int(x.max(initial=0)), -int(x.min(initial=0))) for x in (a, b))
+    limit = a.shape[1] * next(largest) * next(largest)
+    kind = np.float64 if limit < 2**53 else np.int64 if limit < 2**63 else object
+    return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
+
+
 def best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each row of ``scores`` the columns of its ``k`` highest values, ties
     to the smaller id, the row's own id left out."""
@@ -47,15 +57,17 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
     Both tables have columns ``id`` and ``vector`` (array of long).  A vector
     isn't compared with a query of the same id or of another length.  Null ids,
     null vectors and vectors with null components must be gone beforehand.
-    Repeated rows of one id count once.
+    Repeated rows of one id count once.  Scores are exact; one that doesn't fit
+    a long ends the job with an error.
     """
     spark = vectors.sparkSession
     with Scratch(spark, "topk") as scratch:
         data = vectors.groupBy("id", F.size("vector").alias("length")).agg(F.min("vector").alias("vector"))
         asked = scratch.keep(queries.groupBy("id", F.size("vector").alias("length")).agg(F.min("vector").alias("vector")))
         data = scratch.keep(data)
+        n_pivots = min(max(data.count() // BLOCK_VECTORS, PIVOTS[0]), PIVOTS[1])
         pivots = [(r["length"], np.array(r["vector"], dtype=float)) for r in
-                  data.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toArrow().to_pylist()]
+                  data.orderBy(F.xxhash64("id"), "id").limit(n_pivots).toArrow().to_pylist()]
         lengths = np.array([n for n, _ in pivots])
 
         def distances(batch: pd.DataFrame) -> np.ndarray:
@@ -78,33 +90,38 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
         cells = scratch.keep(data.mapInPandas(to_cells, "id long, length int, vector array<long>, cell int, distance double"))
         summary = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).toArrow().to_pylist()
         blocks = {r["cell"]: r["n"] // BLOCK_VECTORS + 1 for r in summary}
-        n_groups = asked.count() // GROUP_QUERIES + 1
 
         def needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             """The cells that can hold one of a query's best vectors."""
-            bounded = [r for r in summary if r["cell"] >= 0]
             for batch in batches:
-                rows = []
-                for i, length, vector in zip(batch["id"], batch["length"], batch["vector"]):
-                    q = np.asarray(vector, dtype=float)
-                    norm = np.sqrt(q @ q)
-                    mine = [r for r in bounded if pivots[r["cell"]][0] == length]
-                    middle = np.array([q @ pivots[r["cell"]][1] for r in mine])
-                    reach = np.array([norm * r["radius"] for r in mine]) * (1 + 1e-9) + 1e-6
+                parts = [(batch["id"].to_numpy(), np.full(len(batch), -1))] if -1 in blocks else []
+                for length in batch["length"].unique():
+                    mine = [r for r in summary if r["cell"] >= 0 and pivots[r["cell"]][0] == length]
+                    if not mine:
+                        continue
+                    some = batch[batch["length"] == length]
+                    q, p = matrix(some["vector"]), np.stack([pivots[r["cell"]][1] for r in mine])
+                    size, radius, cell = (np.array([r[c] for r in mine]) for c in ("n", "radius", "cell"))
+                    norm = np.sqrt((q**2).sum(1))[:, None]
+                    # Some room for rounding.
+                    middle, reach = q @ p.T, norm * (radius * (1 + 1e-9) + np.sqrt((p**2).sum(1)) * 1e-12) + 1e-6
                     # The k-th best product is at least what the cells with the highest sure products reach
                     # together; one vector more, as the query itself may be among them.
-                    order = np.argsort(-(middle - reach))
-                    counts = np.cumsum([mine[j]["n"] for j in order])
-                    enough = np.searchsorted(counts, k + 1)
-                    sure = (middle - reach)[order[enough]] if enough < len(order) else -np.inf
-                    rows += [(i, r["cell"]) for r, high in zip(mine, middle + reach) if high >= sure]
-                    rows += [(i, -1)] * (-1 in blocks)
-                yield pd.DataFrame(rows, columns=["id", "cell"]).astype({"id": "int64", "cell": "int32"})
+                    order = np.argsort(reach - middle, axis=1)
+                    enough = np.cumsum(size[order], axis=1) > k
+                    last = np.take_along_axis(order, enough.argmax(1)[:, None], 1)
+                    sure = np.where(enough[:, -1:], np.take_along_axis(middle - reach, last, 1), -np.inf)
+                    row, column = np.nonzero(middle + reach >= sure)
+                    parts.append((some["id"].to_numpy()[row], cell[column]))
+                ids, found = (np.concatenate([part[i] for part in parts]) if parts else [] for i in (0, 1))
+                yield pd.DataFrame({"id": ids, "cell": found}).astype({"id": "int64", "cell": "int32"})
 
         # Queries near each other share a group: they need much the same cells.
-        near = asked.mapInPandas(to_cells, "id long, length int, vector array<long>, cell int, distance double")
-        group = F.floor((F.col("cell") + F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000 + 1) * n_groups / (PIVOTS + 1)).cast("int")
-        grouped = scratch.keep(near.select("id", "length", "vector", group.alias("query_group")))
+        near = scratch.keep(asked.mapInPandas(to_cells, "id long, length int, vector array<long>, cell int, distance double"))
+        groups = near.groupBy("cell").agg(F.count("*").alias("n")).select("cell", (F.floor(F.col("n") / GROUP_QUERIES) + 1).alias("groups"))
+        part = F.pmod(F.xxhash64("id"), F.col("groups"))
+        # At most one row for each pivot.
+        grouped = scratch.keep(near.join(F.broadcast(groups), "cell").select("id", "length", "vector", F.struct("cell", part.alias("part")).alias("query_group")))
         wanted = scratch.keep(grouped.mapInPandas(needed, "id long, cell int").join(grouped.select("id", "query_group"), "id"))
         sizes = F.create_map(*(F.lit(x) for pair in (blocks or {0: 1}).items() for x in pair))
         parts = cells.withColumn("block", F.pmod(F.xxhash64("id"), F.element_at(sizes, F.col("cell"))).cast("int"))
@@ -117,9 +134,9 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
             rows = []
             for n in set(asked["length"]) & set(given["length"]):
                 a, g = asked[asked["length"] == n], given[given["length"] == n]
-                own, ids, them = a["id"].to_numpy(), g["id"].to_numpy(), matrix(g["vector"])
+                own, ids, them = a["id"].to_numpy(), g["id"].to_numpy(), np.stack(g["vector"].to_list())
                 for start in range(0, len(a), 256):
-                    scores = matrix(a["vector"].iloc[start:start + 256]) @ them.T
+                    scores = products(np.stack(a["vector"].iloc[start:start + 256].to_list()), them)
                     for q, columns in best(scores, ids, own[start:], k):
                         rows += [(own[start + q], ids[c], int(scores[q, c])) for c in columns]
             return pd.DataFrame(rows, columns=["query_id", "id", "score"]).astype("int64")

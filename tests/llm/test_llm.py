@@ -327,6 +327,30 @@ def test_top_products_equal_brute_force(spark):
 
 # ---------------------------------------------------------------------- chat
 
+def test_large_products_are_exact(spark):
+    rnd = random.Random(6)
+    vectors = [(i, [rnd.randint(-2**29, 2**29) for _ in range(3)] + [2**30 + i // 2]) for i in range(120)]
+    df = spark.createDataFrame(vectors, "id long, vector array<long>")
+    want = []
+    for i, q in vectors[:20]:
+        scored = sorted((-sum(a * b for a, b in zip(q, v)), j) for j, v in vectors if j != i)[:5]
+        want += [(i, rank, j, -minus) for rank, (minus, j) in enumerate(scored, 1)]
+    assert sorted(map(tuple, topk.highest_products(df.where("id < 20"), df).collect())) == want
+    assert max(w[3] for w in want) > 2**60
+
+
+def test_clustered_queries_are_split(spark, monkeypatch):
+    monkeypatch.setattr(topk, "GROUP_QUERIES", 10)
+    monkeypatch.setattr(topk, "BLOCK_VECTORS", 15)
+    vectors = [(i, [100 + i % 3, i % 7]) for i in range(150)] + [(200 + i, [-i, i, 1]) for i in range(20)]
+    want = []
+    for i, q in vectors:
+        scored = sorted((-sum(a * b for a, b in zip(q, v)), j) for j, v in vectors if j != i and len(v) == len(q))[:5]
+        want += [(i, rank, j, -minus) for rank, (minus, j) in enumerate(scored, 1)]
+    df = spark.createDataFrame(vectors, "id long, vector array<long>")
+    assert sorted(map(tuple, topk.highest_products(df, df).collect())) == want
+
+
 def test_preferences_share_their_prompt(spark):
     turns = [(1, True, 0, "user", "Hi"), (1, False, 0, "user", "Hi"), (1, True, 1, "assistant", "Hello!"), (1, False, 1, "assistant", "What?"),
              (1, False, 1, "assistant", "What?"), (2, True, 0, None, None), (None, True, 0, "user", "x")]
