@@ -118,10 +118,12 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Data
 
         # Queries near each other share a group: they need much the same cells.
         near = scratch.keep(asked.mapInPandas(to_cells, "id long, length int, vector array<long>, cell int, distance double"))
-        groups = near.groupBy("cell").agg(F.count("*").alias("n")).select("cell", (F.floor(F.col("n") / GROUP_QUERIES) + 1).alias("groups"))
-        part = F.pmod(F.xxhash64("id"), F.col("groups"))
-        # At most one row for each pivot.
-        grouped = scratch.keep(near.join(F.broadcast(groups), "cell").select("id", "length", "vector", F.struct("cell", part.alias("part")).alias("query_group")))
+        # Cell after cell, every so many queries make a group; at most one row for each pivot.
+        crowd = near.groupBy("cell").agg(F.count("*").alias("n"))
+        before = F.sum("n").over(Window.orderBy("cell")) - F.col("n")
+        place = F.col("before") + F.pmod(F.xxhash64("id"), F.col("n"))
+        grouped = scratch.keep(near.join(F.broadcast(crowd.withColumn("before", before)), "cell")
+                               .select("id", "length", "vector", F.floor(place / GROUP_QUERIES).alias("query_group")))
         wanted = scratch.keep(grouped.mapInPandas(needed, "id long, cell int").join(grouped.select("id", "query_group"), "id"))
         sizes = F.create_map(*(F.lit(x) for pair in (blocks or {0: 1}).items() for x in pair))
         parts = cells.withColumn("block", F.pmod(F.xxhash64("id"), F.element_at(sizes, F.col("cell"))).cast("int"))
