@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forkcast.plans import activity, classify, flatten, inspections, places, regress, reviewers, segments, text, trends, validate
@@ -373,6 +374,19 @@ def logistic_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return classify.logistic_coefficients(_class_design(spark, data_dir, scratch))
 
 
+def star_class_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole scoring job: fit the logistic model on one city, save it with its
+    feature preparation, and score all other cities with the loaded model.
+    The accuracy per state is logged."""
+    path = new_work_path(spark, "star_model")
+    with Scratch(spark, "class_design") as scratch:
+        classify.fit_logistic(_class_design(spark, data_dir, scratch))[0].save(path)
+        scored = scratch.keep(classify.score_elsewhere(Tables(spark, data_dir).business, PipelineModel.load(path)))
+        for r in classify.accuracy_by_state(scored).orderBy("state").collect():
+            log.info("accuracy in %s: %.3f of %d restaurants", r.state, r.accuracy, r.restaurants)
+        return checkpointed(scored.drop("state"))
+
+
 def forest_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark, "class_design") as scratch:
         return checkpointed(classify.forest_predictions(_class_design(spark, data_dir, scratch)).select(

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 
 from pyspark.errors import UnsupportedOperationException
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,15 +124,19 @@ def amenity_flags(business: DataFrame, city: str = "Las Vegas") -> DataFrame:
 
 
 def classification_features(business: DataFrame, city: str = "Las Vegas") -> DataFrame:
-    """One row per labelled restaurant of the city: label and the 29 features,
-    all computed on the business row itself (no joins)."""
-    rows = city_restaurants(business, city).where(F.col("stars").isNotNull())
+    """One row per labelled restaurant of the city: label and the 29 features."""
+    return star_features(city_restaurants(business, city).where(F.col("stars").isNotNull()))
+
+
+def star_features(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label and features of flat restaurants, all computed on the business row
+    itself (no joins), with the business columns named by ``keep``."""
     cuisines = [F.when(F.array_contains("categories", c), 1).otherwise(0).alias(n)
                 for n, c in CUISINE_FEATURES.items()]
-    wide = with_parsed(rows).select("business_id", label_of(F.col("stars")).alias("label"),
+    wide = with_parsed(rows).select("business_id", *keep, label_of(F.col("stars")).alias("label"),
                                     *open_hours_columns(F.col(HOURS_ENTRIES)), *cuisines,
                                     *amenity_columns(F.col(ATTRIBUTE_ENTRIES)))
-    return wide.select("business_id", "label", *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    return wide.select("business_id", *keep, "label", *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
 def stratified_split(labels: DataFrame, seed: int = 7, train_fraction: float = 0.7) -> DataFrame:
@@ -235,6 +240,21 @@ def logistic_predictions(design: DataFrame) -> DataFrame:
         (F.lit(1.0) - F.col("p_low")).alias("p_high"), F.lit(None).cast("int").alias("chosen_features"))
 
 
+def score_elsewhere(business: DataFrame, model: PipelineModel, city: str = "Las Vegas") -> DataFrame:
+    """Score the flat restaurants of all other cities with a model of ``fit_logistic``.
+
+    Features are centred and scaled as in training, so a restaurant's score
+    doesn't depend on which others are scored."""
+    rows = flat_restaurants(business).where(F.col("city") != city)
+    return model.transform(star_features(rows, ("city", "state"))).select(
+        "business_id", "city", "state", "label", (F.lit(1.0) - F.col("p_low")).alias("probability_high"),
+        F.when(F.col("p_low") >= 0.5, "low").otherwise("high").alias("predicted"))
+
+
+def accuracy_by_state(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("state").agg(F.count(F.lit(1)).alias("restaurants"), F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))
+
+
 def forest_predictions(design: DataFrame, **tuning) -> DataFrame:
     """The forest's predictions, in the columns of ``logistic_predictions``."""
     from pyspark.ml.functions import vector_to_array

@@ -169,4 +169,5 @@ def flat_restaurant_table(business: DataFrame, tips: DataFrame, checkins: DataFr
         "latitude", "longitude", "stars", "review_count", "is_open", "type",
         *hours_wide_columns(F.col(HOURS_ENTRIES)), *category_flag_columns(), attr_map.alias("attributes"),
     )
-    return wide.join(activity_rollup(tips, checkins), on="business_id", how="left")
+    # Joined one by one, tables in buckets of the id keep their order; a full join of both totals would lose it.
+    return wide.join(tip_totals(tips), on="business_id", how="left").join(checkin_totals(checkins), on="business_id", how="left")

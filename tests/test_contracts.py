@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from forkcast import jobs
+from forkcast.plans.flatten import flat_restaurant_table
 from forkcast.plans.inspections import violation_counts
 from forkcast.sources import export
+from forkcast.sources.buckets import BucketedTables
 from forkcast.sources.schemas import SCHEMAS
 from forkcast.sources.tables import Tables
 
@@ -86,3 +88,18 @@ def test_wide_table_of_one_restaurant(spark, tmp_path):
                       "vietnamese": True, "food": True, "total_num_tip_likes": 3.0, "total_num_tips": 2, "num_checkins": 6.0, "type_of_checkins": "checkin"}
     assert len(row) == 1 + 14 + 28 + 4
     assert [got["f"][c] for c in ("total_num_tips", "num_checkins")] == [None, None]
+
+
+def test_bucketed_tables_are_joined_without_a_shuffle(spark, sf0001, tmp_path):
+    plain = Tables(spark, sf0001)
+    BucketedTables(spark, str(tmp_path / "buckets"), 4).write(sf0001)
+    t = BucketedTables(spark, str(tmp_path / "buckets"), 4)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = flat_restaurant_table(t.business, t.tips, t.checkins)
+        plan = wide._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and plan.count("Join") == 2
+        assert rows(wide) == rows(flat_restaurant_table(plain.business, plain.tips, plain.checkins))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

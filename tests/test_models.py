@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forkcast import jobs
 from forkcast.plans import classify, regress
+from forkcast.plans.flatten import flat_restaurants
 from forkcast.session import Scratch
 
 
@@ -132,3 +133,23 @@ def test_forest_importances_are_shares(spark, sf001):
     got = {r.feature: r.importance for r in jobs.star_forest_regression(spark, sf001).collect()}
     assert set(got) == {*regress.CUISINES, "price_range", "gdp_quintile", "census_quintile"}
     assert min(got.values()) >= 0 and math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
+
+
+def test_other_cities_are_scored_with_the_saved_model(spark, sf001, scratch):
+    got = {r.business_id: r for r in jobs.star_class_scoring(spark, sf001).collect()}
+    business = spark.read.parquet(f"{sf001}/business.parquet")
+    rows = flat_restaurants(business).where("city <> 'Las Vegas'")
+    assert {k: (r.city, r.label) for k, r in got.items()} == {r.business_id: (r.city, "high" if r.stars >= 4 else "low") for r in rows.collect()}
+    # The same scores from the reported coefficients and the training rows' means and deviations.
+    design = jobs._class_design(spark, sf001, scratch)
+    terms = {r.term: r.estimate for r in classify.logistic_coefficients(design).collect() if r.estimate is not None}
+    train = design.where("split = 'train'").toPandas()
+    model, _ = classify.fit_logistic(design)
+    features = classify.star_features(rows).toPandas().set_index("business_id")
+    logit = model.stages[-1].intercept + sum(b * (features[t] - train[t].mean()) / train[t].std() for t, b in terms.items())
+    want = 1 - 1 / (1 + np.exp(-logit))
+    assert all(abs(got[k].probability_high - p) < 1e-6 for k, p in want.items())
+    assert all(r.predicted == ("low" if 1 - r.probability_high >= 0.5 else "high") for r in got.values())
+    # A restaurant's score is its own.
+    one = business.where(F.col("business_id") == next(iter(got)))
+    assert classify.score_elsewhere(one, model).first().probability_high == pytest.approx(got[next(iter(got))].probability_high)
