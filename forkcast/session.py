@@ -62,11 +62,12 @@ class Scratch:
     def __enter__(self) -> Scratch:
         return self
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as Parquet and return the table read back."""
+    def keep(self, df: DataFrame, *parts: str) -> DataFrame:
+        """Write ``df`` as Parquet and return the table read back.  Rows are
+        kept apart by the columns ``parts``, so that a filter on these reads its part only."""
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
-        df.write.parquet(path)
+        df.write.partitionBy(*parts).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __exit__(self, *_) -> None:
