@@ -2,15 +2,18 @@
 
 The lines seen so far live in levelled runs: written tables of line hashes in
 hash order, each with the number of documents that hold the line and the one
-that keeps it.  A new batch of documents adds a run of its own, without a look
-at the others; when a level has filled up, its runs merge into one run of the
-next level, so a line hash is rewritten only a logarithmic number of times
-however many batches arrive.  Counts and keepers of a line from several runs are
-brought together when these merge and when all runs are read at the end.
+that keeps it.  A new batch of documents is matched against the runs.  The
+lines that none of them has make a run of their own; for the others, the new
+documents are noted beside the runs.  When a level has filled up, its runs merge
+into one run of the next level, so a line hash is rewritten only a logarithmic
+number of times however many batches arrive, and when the last level has, the
+notes are added to it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,35 +37,43 @@ def text_lines(text: Column) -> Column:
 
 class LineRuns:
     """The levelled runs of line hashes.  ``fan_out`` runs of one level merge
-    into one of the next."""
+    into one of the next.  Every hash is in one run only."""
 
     def __init__(self, scratch: Scratch, fan_out: int = 4):
         self.scratch, self.fan_out = scratch, fan_out
         self.levels: list[list[DataFrame]] = [[]]
+        # Documents that came later with a line that was in the runs already.
+        self.again: list[DataFrame] = []
+
+    def _runs(self) -> list[DataFrame]:
+        return [run for runs in self.levels for run in runs]
 
     @staticmethod
     def merge(runs: list[DataFrame]) -> DataFrame:
-        rows = runs[0]
-        for run in runs[1:]:
-            rows = rows.union(run)
-        return rows.groupBy(*HASH).agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
+        return reduce(DataFrame.union, runs).groupBy(*HASH).agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch's lines (``doc_id``, ``h1``, ``h2``); no document may be in two batches."""
-        run = (lines.groupBy(*HASH, "doc_id").agg(F.lit(1).alias("one")).groupBy(*HASH)
-               .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper")))
-        self.levels[0].append(self.scratch.keep(run.sortWithinPartitions(*HASH)))
+        batch = (lines.groupBy(*HASH, "doc_id").agg(F.lit(1).alias("one")).groupBy(*HASH)
+                 .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper")))
+        if self._runs():
+            batch = self.scratch.keep(batch)
+            known = reduce(DataFrame.union, [run.select(*HASH) for run in self._runs()])
+            self.again.append(batch.join(known, HASH, "left_semi"))
+            batch = batch.join(known, HASH, "left_anti")
+        self.levels[0].append(self.scratch.keep(batch.sortWithinPartitions(*HASH)))
         for level, runs in enumerate(self.levels):
             if len(runs) < self.fan_out:
                 break
             if level + 1 == len(self.levels):
                 self.levels.append([])
+                runs, self.again = [*runs, *self.again], []
             self.levels[level + 1].append(self.scratch.keep(self.merge(runs).sortWithinPartitions(*HASH)))
-            runs.clear()
+            self.levels[level] = []
 
     def seen(self) -> DataFrame:
         """One row per line hash: ``h1``, ``h2``, ``documents``, ``keeper``."""
-        return self.merge([run for runs in self.levels for run in runs])
+        return self.merge([*self._runs(), *self.again])
 
 
 def repeated_lines(documents: DataFrame, min_documents: int = 3, min_chars: int = 20, batches: int = 4) -> DataFrame:
@@ -82,7 +93,7 @@ def repeated_lines(documents: DataFrame, min_documents: int = 3, min_chars: int
                 .where(F.char_length("key") >= min_chars)
                 .select("doc_id", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")))
-        lines, runs = scratch.keep(each), LineRuns(scratch)
+        lines, runs = scratch.keep(each, "batch"), LineRuns(scratch)
         for batch in range(batches):
             runs.add(lines.where(F.col("batch") == batch))
         repeated = scratch.keep(runs.seen().where(F.col("documents") >= min_documents))

@@ -59,6 +59,19 @@ def test_line_runs_merge_into_levels(spark):
         assert {(r.h1, r.h2): (r.documents, r.keeper) for r in runs.seen().collect()} == {(1, 1): (5, 4)} | {(b, 2): (1, b) for b in range(5)}
 
 
+def test_new_lines_only_make_a_run_of_their_own(spark):
+    with line_dedup.Scratch(spark, "test") as scratch:
+        runs, want = line_dedup.LineRuns(scratch, fan_out=2), defaultdict(set)
+        for batch in range(9):
+            lines = [(10 * batch + i % 4, h, -h) for i, h in enumerate([1, batch % 3, batch, 100 + batch, batch // 2])]
+            runs.add(spark.createDataFrame(lines, "doc_id long, h1 long, h2 long"))
+            for doc_id, h, _ in lines:
+                want[h].add(doc_id)
+            hashes = [r.h1 for level in runs.levels for run in level for r in run.collect()]
+            assert sorted(hashes) == sorted(want)
+            assert {r.h1: (r.documents, r.keeper) for r in runs.seen().collect()} == {h: (len(ids), max(ids)) for h, ids in want.items()}
+
+
 # ------------------------------------------------------------------- SimHash
 
 def test_near_duplicates_are_all_linked(spark):
