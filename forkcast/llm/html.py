@@ -216,7 +216,7 @@ def main_text(page: str | None) -> str:
 
 
 def with_main_text(pages: DataFrame, name: str = "text") -> DataFrame:
-    """Add the main text of each page's ``html``."""
+    """Add the main text of each page's ``html`` as column ``name``, in place of one of that name if there is one."""
     @F.pandas_udf("string")
     def extracted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for html in batches:

@@ -53,7 +53,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRA
 
 
 def with_quality(documents: DataFrame, model: BoostedTrees, name: str = "score") -> DataFrame:
-    """Add the probability that a document is of good quality."""
+    """Add the probability that a document is of good quality as column ``name``, in place of one of that name if there is one."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

@@ -196,7 +196,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add the probability that a document is toxic."""
+    """Add the probability that a document is toxic as column ``name``, in place of one of that name if there is one."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = ToxicityScorer(model.terms)
