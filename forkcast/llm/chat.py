@@ -2,7 +2,8 @@
 
 The turns that the preferred and the rejected conversation begin with in
 common are the prompt.  What follows on either side is a completion, of which
-only the assistant's own words count in training.
+only the assistant's own words count in training.  Control marks within a role
+or a text are broken up, so that no text can pass itself off as a turn.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
 
 
+def plain(text: Column) -> Column:
+    """The text (empty for null) with a blank after the ``<`` of each ``<|``, which begins control marks."""
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
+
+
 def rendered(turns: Column) -> Column:
     """The turns (structs of ``role``, ``text``) as one text."""
     return F.array_join(F.transform(turns, lambda t: F.concat(F.lit(START), t["role"], F.lit("\n"), t["text"], F.lit(END))), "")
@@ -40,11 +46,11 @@ def preference_examples(turns: DataFrame) -> DataFrame:
     ``rejected`` and for both completions the spans to learn from
     (``chosen_learned``, ``rejected_learned``).  Turns are in the order of
     ``turn``, null first; exactly repeated turns count once.  Null roles and
-    texts are rendered as empty ones.  Rows without a pair or a side are left
+    texts are rendered as empty ones, ``<|`` in them as ``< |``.  Rows without a pair or a side are left
     out, and a missing side is an empty conversation.  Equal conversations are
     all prompt, with empty completions.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct("turn", plain(F.col("role")).alias("role"), plain(F.col("text")).alias("text"))
     sides = {"c": "preferred", "r": "not preferred"}
     pairs = (turns.where("pair_id is not null and preferred is not null").groupBy("pair_id")
              .agg(*(F.array_sort(F.collect_set(F.when(F.expr(side), turn))).alias(name) for name, side in sides.items())))

@@ -23,9 +23,8 @@ from forkcast.llm.trees import BoostedTrees
 
 TOXIC = 0.5
 MAX_TRAINING_ROWS = 40_000
-MAX_TERMS = 5_000
 WINDOW = 4
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 WORD = re.compile(r"\w+")
 QUOTES = re.compile("[\"“”„«»]")
 # Words that announce a quotation or the mention of a term.
@@ -39,8 +38,8 @@ def learn_lexicon(rows: DataFrame, min_share: float = 0.01, min_odds: float = 2.
 
     A term has to be in at least three toxic texts and ``min_share`` of them,
     with odds that are no accident: at least twice their standard error.
-    Equal texts count once.  The ``MAX_TERMS`` terms with the highest odds are
-    the lexicon.
+    Equal texts count once.  As each term is in a share of the toxic texts, the
+    lexicon is at most ``1 / min_share`` times as long as such a text has terms.
     """
     rows = rows.where("text is not null").distinct()
     n = rows.groupBy("label").count().toArrow().to_pylist()
@@ -55,7 +54,7 @@ def learn_lexicon(rows: DataFrame, min_share: float = 0.01, min_odds: float = 2.
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("all") - F.col("toxic") + 0.5))
     chosen = (terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
               .where(F.col("toxic") >= max(3.0, min_share * n[1])).withColumn("odds", odds)
-              .where((F.col("odds") >= min_odds) & (F.col("odds") >= 2 * error)).orderBy(F.desc("odds"), "term").limit(MAX_TERMS))
+              .where((F.col("odds") >= min_odds) & (F.col("odds") >= 2 * error)).orderBy(F.desc("odds"), "term"))
     return {r["term"]: r["odds"] for r in chosen.select("term", "odds").toArrow().to_pylist()}
 
 
