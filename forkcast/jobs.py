@@ -495,20 +495,19 @@ def _stream_paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, s
 def tip_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tips folder into running per-business totals; progress and
     state persist under the shared folder, so a rerun resumes."""
-    result, ckpt = _stream_paths(spark, "tip_totals", data_dir)
-    streaming.run_to_end(streaming.tip_totals_state(streaming.tip_stream(spark, table_path(data_dir, "tips"))),
-                         result, ckpt)
-    return spark.read.parquet(result)
+    changes, ckpt = _stream_paths(spark, "tip_totals_by_change", data_dir)
+    streaming.follow(streaming.tip_totals_state(streaming.tip_stream(spark, table_path(data_dir, "tips"))), changes, ckpt)
+    return streaming.newest(spark.read.parquet(changes), "business_id")
 
 
 def yearly_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    result, ckpt = _stream_paths(spark, "yearly_sentiment", data_dir)
+    changes, ckpt = _stream_paths(spark, "yearly_sentiment_by_change", data_dir)
     state = streaming.yearly_sentiment_state(streaming.tip_stream(spark, table_path(data_dir, "tips")),
                                              t.business, t.sentiment_words)
-    streaming.run_to_end(state, result, ckpt)
+    streaming.follow(state, changes, ckpt)
     from pyspark.sql import functions as F
-    return spark.read.parquet(result).select(
+    return streaming.newest(spark.read.parquet(changes), "business_id", "year").select(
         "business_id", "year", "tip_count", "sentiment_sum",
         (F.col("sentiment_sum") / F.col("tip_count")).alias("mean_sentiment"))
 

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -89,12 +91,16 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max+1),
+    which take at most ``max_bytes``: the length of each value as text and 16
+    bytes besides."""
+    values = [F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) + 16 for name in df.columns]
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(sum(values, F.lit(0)).cast("long")).alias("bytes")).first()
+    return size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only behind a row-count check; otherwise leave the join
-    to the planner (sort-merge / shuffled hash join, AQE skew splitting)."""
+    """Broadcast hint only behind a check of rows and bytes; otherwise leave the
+    join to the planner (sort-merge / shuffled hash join, AQE skew splitting)."""
     return F.broadcast(df) if fits(df, max_rows) else df

@@ -2,16 +2,19 @@
 
 Tips arrive as files in a folder and are read as a stream with the declared
 schema.  Aggregation state lives in the state store under the query's
-checkpoint folder, so a stopped query resumes where it left off; each
-micro-batch replaces the result table with the full current state
-(``complete`` mode + ``foreachBatch`` overwrite), which is idempotent when a
-batch is replayed after a failure.
+checkpoint folder, so a stopped query resumes where it left off.
+
+Each micro-batch adds the rows of the keys that it changed, with its number, to
+the result folder, and readers take the newest row of each key.  A batch that is
+replayed after a failure adds equal rows, which changes nothing.  Results whose
+rows can also vanish are replaced as a whole instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forkcast.plans.flatten import is_restaurant
@@ -57,6 +60,20 @@ def yearly_sentiment_state(stream: DataFrame, business: DataFrame, words: DataFr
         F.count(F.lit(1)).alias("tip_count"), F.sum("sentiment").alias("sentiment_sum"))
 
 
+def follow(state: DataFrame, changes_path: str, checkpoint_path: str) -> None:
+    """Process everything available now, keep progress in ``checkpoint_path``
+    and add the changed rows of ``state`` to ``changes_path``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(changes_path)
+    _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint_path)
+
+
+def newest(changes: DataFrame, *keys: str) -> DataFrame:
+    """The rows as they are now, from all changes written by ``follow``."""
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row")).select(*keys, "row.*")
+
+
 def _overwrite_sink(result_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
@@ -66,11 +83,11 @@ def _overwrite_sink(result_path: str):
 def run_to_end(state: DataFrame, result_path: str, checkpoint_path: str) -> None:
     """Process everything available now, keep progress in ``checkpoint_path``
     and leave the full current state in ``result_path``."""
-    q = (state.writeStream.outputMode("complete")
-         .option("checkpointLocation", checkpoint_path)
-         .foreachBatch(_overwrite_sink(result_path))
-         .trigger(availableNow=True)
-         .start())
+    _run(state.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(result_path)), checkpoint_path)
+
+
+def _run(writer: DataStreamWriter, checkpoint_path: str) -> None:
+    q = writer.option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from forkcast import session
 from forkcast.operators.components import connected_components
 from forkcast.operators.pairs import pairwise_edit_distance
 from forkcast.operators.quantiles import with_quantile_bin
@@ -140,3 +141,10 @@ def test_a_large_group_spreads_over_many_tasks(spark):
     texts = spark.range(600).select(F.lit(1).alias("g"), F.concat(F.lit("text "), "id").alias("t"))
     sums = pairwise_edit_distance(texts, ["g"], "t", 20)
     assert sums.first().pairs == 600 * 600
+
+
+def test_broadcasts_are_checked_by_rows_and_bytes(spark):
+    df = spark.createDataFrame([(1, "x" * 1000), (2, None)], "id int, text string")
+    assert session.fits(df, 2) and not session.fits(df, 1)
+    assert session.fits(df, 2, max_bytes=1100) and not session.fits(df, 2, max_bytes=1000)
+    assert session.fits(df.limit(0), 0)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from forkcast.plans import flatten
+from forkcast.sources.schemas import TIPS
 from forkcast.sources.tables import Tables
 from forkcast.streaming import tips as streaming
 
@@ -25,8 +26,8 @@ def test_tip_totals_stream_is_incremental(spark, sf001, tmp_path):
 
     def run():
         state = streaming.tip_totals_state(streaming.tip_stream(spark, str(inbox)))
-        streaming.run_to_end(state, result, ckpt)
-        return sorted(tuple(r) for r in spark.read.parquet(result)
+        streaming.follow(state, result, ckpt)
+        return sorted(tuple(r) for r in streaming.newest(spark.read.parquet(result), "business_id")
                       .select("business_id", "total_num_tip_likes", "total_num_tips").collect())
 
     partial = run()
@@ -40,3 +41,17 @@ def test_tip_totals_stream_is_incremental(spark, sf001, tmp_path):
                   .select("business_id", "total_num_tip_likes", "total_num_tips").collect())
     assert full == want
     assert run() == want
+
+
+def test_batches_write_changed_keys_only(spark, tmp_path):
+    inbox, changes, ckpt = tmp_path / "inbox", str(tmp_path / "changes"), str(tmp_path / "checkpoint")
+    inbox.mkdir()
+    for i, ids in enumerate(["aab", "bc"]):
+        tips = spark.createDataFrame([("x", "2015-01-01", 1, b, "u") for b in ids], TIPS)
+        pq.write_table(tips.toArrow(), str(inbox / f"{i}.parquet"))
+        streaming.follow(streaming.tip_totals_state(streaming.tip_stream(spark, str(inbox))), changes, ckpt)
+    written = spark.read.parquet(changes)
+    assert sorted((r.business_id, r.total_num_tips) for r in written.collect()) == [("a", 2), ("b", 1), ("b", 2), ("c", 1)]
+    # A batch replayed after a failure writes its rows again.
+    again = written.union(written.where("business_id = 'b' and total_num_tips = 2"))
+    assert sorted(map(tuple, streaming.newest(again, "business_id").collect())) == [("a", 2.0, 2), ("b", 2.0, 2), ("c", 1.0, 1)]
