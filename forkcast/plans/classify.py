@@ -6,7 +6,10 @@ cross-validation, then confusion tables, accuracy and ROC areas."""
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -204,30 +207,31 @@ def logistic_coefficients(design: DataFrame) -> DataFrame:
 
 
 def fit_forest(design: DataFrame, candidates=(7, 9, 11), folds: int = 5, repeats: int = 3,
-               seed: int = 7, min_leaf: int = 5, parallelism: int = 4):
+               seed: int = 7, min_leaf: int = 5, parallelism: int = 8):
     """Random forest (Gini, at least ``min_leaf`` rows per leaf) tuned over
     features-per-split by ``repeats`` x ``folds`` cross-validation on
-    accuracy, then refit on all training rows.  Returns (model, chosen)."""
+    accuracy, then refit on all training rows.  Returns (model, chosen).
+    A restaurant's id decides on its folds; folds without rows don't count."""
     from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     n_features = len(FEATURES)
     rf = RandomForestClassifier(featuresCol="raw", labelCol="is_high", impurity="gini",
                                 minInstancesPerNode=min_leaf, seed=seed)
-    strategies = [str(min(c, n_features)) for c in candidates]
-    grid = ParamGridBuilder().addGrid(rf.featureSubsetStrategy, strategies).build()
-    evaluator = MulticlassClassificationEvaluator(labelCol="is_high", metricName="accuracy")
-    totals = [0.0] * len(grid)
+    forests = [rf.copy({rf.featureSubsetStrategy: str(min(c, n_features))}) for c in candidates]
     with Scratch(design.sparkSession, "forest_training") as scratch:
-        train = scratch.keep(design.where(F.col("split") == "train").select("raw", "is_high"))
-        for r in range(repeats):
-            cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator,
-                                numFolds=folds, seed=seed + r, parallelism=parallelism)
-            fitted = cv.fit(train)
-            totals = [t + m for t, m in zip(totals, fitted.avgMetrics)]
-        best = max(range(len(grid)), key=lambda i: (totals[i], -i))
-        return rf.copy(grid[best]).fit(train), candidates[best]
+        train = scratch.keep(design.where(F.col("split") == "train").select("business_id", "raw", "is_high"))
+
+        def accuracy(forest: RandomForestClassifier, repeat: int, fold: int) -> float | None:
+            held_out = F.pmod(F.xxhash64("business_id", F.lit(seed + repeat)), F.lit(folds)) == fold
+            scored = forest.fit(train.where(~held_out)).transform(train.where(held_out))
+            return scored.agg(F.avg((F.col("prediction") == F.col("is_high")).cast("double"))).first()[0]
+
+        parts = list(product(range(repeats), range(folds)))
+        with ThreadPoolExecutor(parallelism) as pool:
+            runs = [[pool.submit(inheritable_thread_target(design.sparkSession)(accuracy), forest, *part) for part in parts] for forest in forests]
+            totals = [sum(run.result() or 0.0 for run in of_one) for of_one in runs]
+        best = max(range(len(forests)), key=lambda i: (totals[i], -i))
+        return forests[best].fit(train), candidates[best]
 
 
 def logistic_predictions(design: DataFrame) -> DataFrame:
