@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from forkcast.operators import neardup
 from forkcast.operators.asof import last_known
 from forkcast.operators.cells import adaptive_cells, grid_index
 from forkcast.operators.edits import within_one_edit
 from forkcast.operators.leaders import leaders_with_ties
-from forkcast.operators.neardup import similar_sets
+from forkcast.operators.neardup import neighbour_pairs, similar_sets
 from forkcast.plans import reviewers
 from forkcast.streaming import sprees
 from forkcast.streaming import tips as streaming
@@ -96,6 +97,29 @@ def test_a_pair_of_words_in_most_texts_hides_no_similar_text(spark):
     assert {(r.id_a, r.id_b) for r in got.collect()} == want and len(want) > 100
 
 
+def test_similar_texts_of_all_lengths_are_found_once(spark):
+    # Texts made up for this test: few words, so that word pairs repeat, with copies that differ in some words.
+    rnd, word = random.Random(6), lambda: rnd.choice("abcdefghijkl")
+    texts = []
+    for length in [*range(1, 26)] * 8 + [70, 90, 110, 150, 400] * 3:
+        text = [word() if length < 60 else f"{word()}{word()}" for _ in range(length)]
+        texts += [text, [word() if rnd.random() < 0.08 else w for w in text], text[rnd.randint(0, length // 3):]]
+    sets = {i: {" ".join(w) for w in zip(t, t[1:])} or set(t) for i, t in enumerate(texts)}
+    want = Counter((i, j) for i in sets for j in sets if i < j and len(sets[i] & sets[j]) >= 0.6 * len(sets[i] | sets[j]) - 1e-9)
+    got = similar_sets(spark.createDataFrame(list(enumerate(texts)), "id int, words array<string>").select("id", neighbour_pairs(F.col("words")).alias("items")), 0.6)
+    assert Counter((r.id_a, r.id_b) for r in got.collect()) == want
+    assert {len(sets[i]) // 60 for i, _ in want} >= {0, 1, 2}
+
+
+def test_texts_of_the_same_words_hardly_meet(spark):
+    rnd = random.Random(7)
+    texts = spark.createDataFrame([(i, [f"w{rnd.randint(0, 60)}" for _ in range(12)]) for i in range(3000)], "key long, words array<string>")
+    sets = texts.select("key", neighbour_pairs(F.col("words")).alias("items"))
+    met = neardup.pieces(sets, 0.6, {}, "smaller").join(neardup.pieces(sets, 0.6, {}, "larger"), "piece").where("key_smaller <> key_larger").count()
+    # Many more have single pairs of words in common.
+    assert met < 10_000
+
+
 # ----------------------------------------------------------------- as of dates
 
 def test_last_known_value_comes_from_earlier_dates_only(spark):
