@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from forkcast.operators.cells import adaptive_cells, grid_index
 from forkcast.operators.edits import within_one_edit
 from forkcast.operators.leaders import leaders_with_ties
 from forkcast.operators.neardup import neighbour_pairs, similar_sets
-from forkcast.plans import reviewers
+from forkcast.plans import inspections, reviewers
 from forkcast.streaming import sprees
 from forkcast.streaming import tips as streaming
 
@@ -70,6 +71,29 @@ def test_cells_hold_every_point_once_and_few_each(spark):
     assert max(depth for _, depth, *_ in want) == 20
 
 
+def test_inspections_of_a_large_chain_get_the_nearest_branch(spark):
+    # A chain made up for this test: a dense town, some branches far off, one without a place and two at the same one.
+    rnd = random.Random(8)
+    shops = [(f"b{i:03}", rnd.gauss(36, 0.05), rnd.gauss(-115, 0.05)) for i in range(300)] + [(f"c{i}", rnd.uniform(-80, 80), rnd.uniform(-179, 0)) for i in range(20)]
+    shops += [("d", None, -115.0), ("a", *shops[0][1:])]
+    visits = [(i, round(rnd.gauss(36, 0.1), 6), round(rnd.gauss(-115, 0.1), 6)) for i in range(200)] + [(200 + i, round(rnd.uniform(-80, 80), 6), round(rnd.uniform(-179, 0), 6)) for i in range(50)]
+
+    def away(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        return math.sin((a - c) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((b - d) / 2) ** 2
+
+    want = {i: min((away(lat, lon, *s[1:]), s[0]) for s in shops if s[1] is not None)[1] for i, lat, lon in visits}
+    business = spark.createDataFrame([(b, "Taco Hut", "NV", ["Restaurants"], lat, lon) for b, lat, lon in shops],
+                                     "business_id string, name string, state string, categories array<string>, latitude double, longitude double")
+    seen = spark.createDataFrame([(i, "TACO HUT #7", f"({lat}, {lon})") for i, lat, lon in visits], "serial_number long, restaurant_name string, location_1 string")
+    got = inspections.inspection_business_link(seen, business).collect()
+    assert {r.serial_number: r.business_id for r in got} == want and {r.candidates for r in got} == {322}
+    branches = business.where("latitude is not null").select("name", "latitude", "longitude", F.col("business_id").alias("branch"))
+    # A point is compared with the blocks and with the branches of some, not with all branches.
+    sizes = [len(r.members) for r in inspections.branch_blocks(branches).collect()]
+    assert sum(sizes) == 321 and max(sizes) <= 18 and len(sizes) <= 30
+
+
 # ---------------------------------------------------------------------- edits
 
 def test_one_edit_join_misses_nothing(spark):
