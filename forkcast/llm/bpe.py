@@ -1,9 +1,9 @@
 """Byte-level BPE: texts to token ids and back.
 
-A text is split into words first, and every different word of a batch is
-looked up once.  A minimal perfect hash resolves the words that are tokens
-themselves, all at once; the others are put together from their bytes: linked
-tokens, of which a heap gives the pair that was learned first.
+A text is split into words first, and words met before are known.  A minimal
+perfect hash resolves the new ones that are tokens themselves, all at once; the
+others are put together from their bytes: linked tokens, of which a heap gives
+the pair that was learned first, for many words at a time.
 """
 
 from __future__ import annotations
@@ -11,12 +11,14 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,17 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{
 ASCII_SPLIT = SPLIT.format(L="A-Za-z", N="0-9", S=r"\t-\r ")
 RANKS = "byte_bpe_50k.tiktoken"
 BATCH_CHARS = 4_000_000
-REMEMBERED = 200_000
+# Words of so many characters in all are known before they are forgotten.
+REMEMBERED_CHARS = 4_000_000
+DECODED_ROWS = 500
 PLACE_BITS = 40
 PLACES = (1 << PLACE_BITS) - 1
+# Words of up to so many bytes are put together at a time, and so many of them.
+SHORT = 64
+TOGETHER = 50_000
+ID_BITS = 31
+NO_TOKEN = (1 << ID_BITS) - 1
+NONE = 2**63 - 1
 
 
 def class_ranges(property_name: str) -> str:
@@ -54,6 +64,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def joining_pairs(ranks: dict[bytes, int]) -> np.ndarray:
+    """All pairs of tokens that make a token together, in order, and the ids of
+    those tokens.  The last pair is none, and greater than any other."""
+    pairs = sorted((ranks[token[:i]] << ID_BITS | ranks[token[i:]], rank) for token, rank in ranks.items()
+                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+    return np.array([*pairs, (NONE, NONE)]).T.copy()
+
+
 class PerfectHash:
     """Numbers n different 64-bit keys from 0 to n-1, without storing the keys.
 
@@ -94,7 +112,7 @@ def _keys(words: list[bytes]) -> np.ndarray:
 
 def numbered(split: list[list[str]]) -> tuple[np.ndarray, list[str]]:
     """The different words of some lists of words, and which of them each word is."""
-    numbers = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+    numbers = defaultdict(count().__next__)
     return np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64), list(numbers)
 
 
@@ -106,16 +124,23 @@ def spread(lengths: np.ndarray, which: np.ndarray) -> np.ndarray:
 
 
 class ByteBpe:
-    """Encodes and decodes by the ids of a vocabulary that holds all single bytes."""
+    """Encodes by the ids of a vocabulary that holds all single bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
+    def __init__(self, ranks: dict[bytes, int], pattern: str, pairs: np.ndarray):
         self.ranks, self.words, self.ascii_words = ranks, re.compile(pattern).findall, re.compile(ASCII_SPLIT).findall
         tokens, keys = list(ranks), _keys(list(ranks))
         self.whole = PerfectHash(keys)
         # Token and id at the number that the perfect hash gives to the token.
         order = np.argsort(self.whole.numbers(keys))
         self.tokens, self.ids = [tokens[i] for i in order], [ranks[tokens[i]] for i in order]
-        self.remembered: dict[bytes, list[int]] = {}
+        self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
+        self.pairs, self.joined = pairs
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words."""
+        self.numbers, self.known_chars = defaultdict(count().__next__), 0
+        self.known_ids, self.known_lengths = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def merged(self, word: bytes) -> list[int]:
         """The ids of one word.  Of all neighbours that make a token together,
@@ -153,30 +178,102 @@ class ByteBpe:
             start = end[start]
         return ids
 
-    def word_ids(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each word."""
-        found = []
-        for word, number in zip(words, self.whole.numbers(_keys(words)).tolist()):
-            if number >= 0 and self.tokens[number] == word:
-                found.append([self.ids[number]])
+    def merged_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many short words, one word behind the other, and how many
+        each word has.  They are joined as in ``merged``, but the heap holds the
+        ids to make, and each is made in all words at once."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # Each word has its bytes' places and one more, which joins nothing; so has the place before the first word.
+        last = np.r_[0, np.cumsum(lengths + 1)]
+        token = np.full(last[-1] + 1, NO_TOKEN, np.int64)
+        inner = np.ones(len(token), bool)
+        inner[last] = False
+        token[inner] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.cumsum(~inner)
+        end, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        pair = np.full(len(token), NONE)
+        waiting: dict[int, list[np.ndarray]] = {}
+        heap: list[int] = []
+
+        def look_up(places: np.ndarray) -> None:
+            """Find what the tokens at some places make with the ones after them."""
+            keys = token[places] << ID_BITS | token[end[places]]
+            at = np.searchsorted(self.pairs, keys)
+            join = self.pairs[at] == keys
+            pair[places] = NONE
+            places, made = places[join], self.joined[at[join]]
+            pair[places] = made
+            order = made.argsort()
+            made, places = made[order], places[order]
+            start = 0
+            for stop in [*((made[1:] != made[:-1]).nonzero()[0] + 1).tolist(), len(made)] if len(made) else []:
+                rank = int(made[start])
+                if rank not in waiting:
+                    waiting[rank] = []
+                    heappush(heap, rank)
+                waiting[rank].append(places[start:stop])
+                start = stop
+
+        look_up(np.flatnonzero(inner))
+        while heap:
+            rank = heappop(heap)
+            places = np.concatenate(waiting.pop(rank))
+            places = places[pair[places] == rank]  # without those joined to another token
+            if not len(places):
                 continue
-            ids = self.remembered.get(word)
-            if ids is None:
-                if len(self.remembered) >= REMEMBERED:
-                    self.remembered.clear()
-                ids = self.merged(word)
-                if len(word) <= 64:
-                    self.remembered[word] = ids
-            found.append(ids)
-        return found
+            # One a word: what it makes with its neighbours may come before the next.
+            places.sort()
+            of = word[places]
+            again = of[1:] == of[:-1]
+            if again.any():
+                waiting[rank] = [places[1:][again]]
+                heappush(heap, rank)
+                places = places[np.r_[True, ~again]]
+            middle = end[places]
+            stop = end[places] = end[middle]
+            token[places], token[middle], pair[middle], before[stop] = rank, NO_TOKEN, NONE, places
+            look_up(np.concatenate([places, before[places]]))
+        left = token != NO_TOKEN
+        return token[left], np.bincount(word[left] - 1, minlength=len(words))
+
+    def word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one word behind the other, and how many each word has."""
+        numbers = self.whole.numbers(_keys(words)).tolist()
+        ids, lengths, short = [], np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        for i, (word, number) in enumerate(zip(words, numbers)):
+            if number >= 0 and self.tokens[number] == word:
+                ids.append(self.ids[number])
+                lengths[i] = 1
+            elif len(word) <= SHORT:
+                short[i] = True
+            else:
+                merged = self.merged(word)
+                ids += merged
+                lengths[i] = len(merged)
+        places = np.flatnonzero(short)
+        parts = []
+        for start in range(0, len(places), TOGETHER):
+            part = places[start:start + TOGETHER]
+            made, lengths[part] = self.merged_together([words[i] for i in part.tolist()])
+            parts.append(made)
+        flat, of_short = np.empty(lengths.sum(), np.int32), np.repeat(short, lengths)
+        flat[~of_short] = ids
+        if parts:
+            flat[of_short] = np.concatenate(parts)
+        return flat, lengths
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The token ids of each text; none for null."""
         split = [(self.ascii_words if text.isascii() else self.words)(text) if text else [] for text in texts]
-        which, words = numbered(split)
-        ids = self.word_ids([word.encode() for word in words])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
+        if self.known_chars > REMEMBERED_CHARS:
+            self.forget()
+        known = len(self.numbers)
+        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        words = list(islice(self.numbers, known, None))
+        self.known_chars += sum(map(len, words))
+        ids, sizes = self.word_ids([word.encode() for word in words])
+        flat = self.known_ids = np.r_[self.known_ids, ids]
+        lengths = self.known_lengths = np.r_[self.known_lengths, sizes]
         ends = np.r_[0, np.cumsum(lengths[which])][np.cumsum([0, *map(len, split)])]
         return pa.ListArray.from_arrays(ends.astype(np.int32), flat[spread(lengths, which)])
 
@@ -208,10 +305,10 @@ def _with(rows: DataFrame, name: str, kind: T.DataType, add: Callable[[Iterator[
 def with_token_ids(documents: DataFrame, ranks: dict[bytes, int], name: str = "ids") -> DataFrame:
     """Add the token ids of ``text`` as an array, in place of a column of that
     name if there is one; null and empty texts have none."""
-    pattern = split_pattern()
+    pattern, pairs = split_pattern(), joining_pairs(ranks)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-        bpe = ByteBpe(ranks, pattern)
+        bpe = ByteBpe(ranks, pattern, pairs)
         for batch in batches:
             start = 0
             for run in text_runs(batch["text"].to_pylist()):
@@ -224,9 +321,14 @@ def with_decoded(tokens: DataFrame, ranks: dict[bytes, int], name: str = "decode
     """Add the bytes that ``ids`` stand for, in place of a column of that name
     if there is one; null for null.  All ids must be in the vocabulary."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-        token = {i: token for token, i in ranks.items()}.__getitem__
-        for batch in batches:
-            yield batch, pa.array([None if ids is None else b"".join(map(token, ids.tolist())) for ids in batch["ids"].to_pandas()], pa.binary())
+        known, of_known = pa.array(ranks.values(), pa.int32()), pa.array(ranks, pa.binary())
+        for rows in (batch.slice(start, DECODED_ROWS) for batch in batches for start in range(0, len(batch), DECODED_ROWS)):
+            ids = rows["ids"]
+            places = pc.index_in(ids.flatten(), known)
+            if places.null_count:
+                raise KeyError("an id is not in the vocabulary")
+            ends = pa.array(np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]), pa.int32())
+            yield rows, pc.binary_join(pa.ListArray.from_arrays(ends, of_known.take(places), mask=ids.is_null()), b"")
     return _with(tokens, name, T.BinaryType(), decoded)
 
 

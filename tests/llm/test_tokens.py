@@ -48,6 +48,38 @@ def test_ids_are_those_of_the_library(spark):
     assert bpe.with_token_ids(documents(spark, []), ranks).count() == 0
 
 
+def test_words_put_together_at_a_time_are_those_put_together_alone(monkeypatch):
+    ranks = bpe.read_ranks(os.path.join(FOLDER, bpe.RANKS))
+    encoder = bpe.ByteBpe(ranks, bpe.split_pattern(), bpe.joining_pairs(ranks))
+    words = ["".join(RND.choice("aabnst'é日0 -") for _ in range(RND.randint(1, 30))).encode()[:bpe.SHORT] for _ in range(3000)]
+    words += [b"a" * n for n in range(1, bpe.SHORT + 1)]
+    alone = [encoder.merged(word) for word in words]
+    ids, lengths = encoder.merged_together(words)
+    assert lengths.tolist() == [len(ids) for ids in alone] and ids.tolist() == sum(alone, [])
+    monkeypatch.setattr(bpe, "TOGETHER", 7)
+    ids, lengths = encoder.word_ids([*words, b"ab" * 500])
+    assert ids.tolist() == sum([*alone, encoder.merged(b"ab" * 500)], []) and len(lengths) == len(words) + 1
+
+
+def test_each_word_is_put_together_once_until_forgotten(monkeypatch):
+    ranks = bpe.read_ranks(os.path.join(FOLDER, bpe.RANKS))
+    encoder = bpe.ByteBpe(ranks, bpe.split_pattern(), bpe.joining_pairs(ranks))
+    asked, word_ids = [], encoder.word_ids
+    monkeypatch.setattr(encoder, "word_ids", lambda words: asked.append(words) or word_ids(words))
+    first = encoder.encode(["qzxv wkjq", None, "qzxv"]).to_pylist()
+    assert encoder.encode(["qzxv wkjq", "", "qzxv"]).to_pylist() == first and asked == [[b"qzxv", b" wkjq"], []]
+    monkeypatch.setattr(bpe, "REMEMBERED_CHARS", 3)
+    assert encoder.encode(["qzxv"]).to_pylist() == first[2:] and asked[2:] == [[b"qzxv"]]
+
+
+def test_null_and_empty_ids_are_decoded(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [1, 0, 1])], "doc_id long, ids array<int>").coalesce(1)
+    monkeypatch.setattr(bpe, "DECODED_ROWS", 2)
+    got = {r.doc_id: r.decoded for r in bpe.with_decoded(rows, {b"a": 0, b"bc": 1}).collect()}
+    assert got == {1: None, 2: b"", 3: b"bcabc"}
+    assert bpe.with_decoded(rows.where("doc_id < 3"), {b"a": 0}).count() == 2
+
+
 def test_batches_are_cut_between_texts():
     texts = ["a" * 5, None, "b" * 9, "", "c", "d" * 30]
     runs = list(bpe.text_runs(texts, 10))
