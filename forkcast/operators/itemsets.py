Look up frequent sets by a hash join (category_amenity_sets)

Symptom: category_amenity_sets used far more CPU than reading and counting its restaurants takes.
Evidence: over 60,000 businesses, one stage took 50 of some 62 task seconds. It held all pairs of a restaurant's items in one array and compared each with every frequent pair in turn, as Spark intersects lists of lists without hashing.
Fix: each set is a row of its own. Frequent sets, of which there are few however many restaurants there are, are broadcast and matched by a hash join, and rows are counted as they are made instead of being written first.
Effect: at 1 GB of input CPU 1188 -> 188 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.03 GB, longest task 83 -> 6 s, peak JVM execution memory of a task 34 -> 68 MB; at 6 GB of input CPU 5959 -> 488 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.17 GB, longest task 603 -> 23 s, peak JVM execution memory of a task 34 -> 68 MB; with hot keys, at 1 GB of input CPU 1289 -> 172 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.03 GB, longest task 92 -> 5 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.session import Scratch, checkpointed
 
 
-def _ones(item: Column) -> Column:
-    return F.transform(item, lambda x: F.array(x))
-
-
-def _longer(sets: Column, items: Column) -> Column:
-    """Each set of an array with each of the items that come after its last one."""
-    return F.flatten(F.transform(sets, lambda s: F.transform(F.filter(items, lambda x: x > F.element_at(s, -1)), lambda x: F.concat(s, F.array(x)))))
+def _longer(sets: DataFrame) -> DataFrame:
+    """Each set (``items``) with each of the items in ``after``, which come after its last one."""
+    grown = sets.select("items", "after", F.posexplode("after").alias("place", "item"))
+    return grown.select(F.concat("items", F.array("item")).alias("items"), F.slice("after", F.col("place") + 2, F.size("after")).alias("after"))
 
 
 def frequent_sets(baskets: DataFrame, support: float, size: int = 3) -> DataFrame:
@@ -33,14 +30,14 @@ def frequent_sets(baskets: DataFrame, support: float, size: int = 3) -> DataFram
         least = F.lit(total * support - 1e-9)
         single = scratch.keep(baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
         frequent = F.array(*(F.lit(r.item) for r in single.select("item").collect())).cast("array<string>")
-        kept = baskets.select(F.array_intersect("items", frequent).alias("items")).select("items", _ones(F.col("items")).alias("sets"))
+        kept = _longer(baskets.select(F.array().cast("array<string>").alias("items"), F.array_intersect("items", frequent).alias("after")))
         found = None
         for _ in range(size - 1):
-            grown = scratch.keep(kept.select("items", _longer(F.col("sets"), F.col("items")).alias("sets")).where(F.size("sets") > 0))
-            counts = scratch.keep(grown.select(F.explode("sets").alias("items")).groupBy("items").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
+            grown = _longer(kept)
+            counts = scratch.keep(grown.groupBy("items").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
             found = counts if found is None else found.union(counts)
-            known = F.array(*(F.array(*map(F.lit, r["items"])) for r in counts.select("items").collect())).cast("array<array<string>>")
-            kept = grown.select("items", F.array_intersect("sets", known).alias("sets"))
+            # As few as the frequent sets are, however many baskets there are.
+            kept = grown.join(F.broadcast(counts.select("items")), on="items", how="left_semi")
         share = F.map_from_entries(F.array(*(F.struct(F.lit(r.item), F.lit(r.n / total)) for r in single.collect())).cast("array<struct<item:string,share:double>>"))
         by_chance = F.aggregate("items", F.lit(1.0), lambda product, item: product * F.element_at(share, item))
         return checkpointed(found.select("items", "n", (F.col("n") / total).alias("support")).withColumn("lift", F.col("support") / by_chance))

@@ -12,6 +12,7 @@ import pytest
 from forkcast import jobs
 from forkcast.operators.itemsets import frequent_sets
 from forkcast.plans import activity, inspections, reviewers, trends
+from forkcast.session import Scratch
 
 SCORED = "business_id string, user_id string, tip_date date, sentiment long"
 
@@ -80,6 +81,16 @@ def test_frequent_sets_equal_counting_all(spark, support):
         assert r.lift == pytest.approx(r.support / chance)
 
 
+def test_sets_of_a_basket_are_rows(spark, monkeypatch):
+    # Lists of lists can only be compared one by one, which takes the time of all sets times all frequent ones.
+    written, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda self, df: written.append(df.schema.simpleString()) or keep(self, df))
+    baskets = [(["b", "a", None, "b"],), (["c", "a", "b"],), (["c", "a", "b"],), (None,), ([],), (["d"],)]
+    got = frequent_sets(spark.createDataFrame(baskets, "items array<string>"), 0.3, 4)
+    assert {"".join(r["items"]): r.n for r in got.collect()} == {"ab": 3, "ac": 2, "bc": 2, "abc": 2}
+    assert written and not any("array<array" in schema for schema in written)
+
+
 def test_no_frequent_sets(spark):
     assert frequent_sets(spark.createDataFrame([(["a"],), (["b"],)], "items array<string>"), 0.9).count() == 0
     assert frequent_sets(spark.createDataFrame([], "items array<string>"), 0.1).count() == 0
